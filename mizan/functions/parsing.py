@@ -114,11 +114,16 @@ def _amount_expr(s: Column) -> Column:
     return F.round(d, 6).try_cast("decimal(20,6)")
 
 
-def parse_amount_from_norm(norm: Column) -> Column:
-    s = _drop_pct(number_text_norm(norm))
+def parse_amount_from_numtext(numtext: Column) -> Column:
+    """decimal(20,6) from canonical number text (see ``number_text_norm``)."""
+    s = _drop_pct(numtext)
     return F.when(s.rlike(NUMBER_RE), _amount_expr(s))
 
 
+def parse_amount_from_norm(norm: Column) -> Column:
+    return parse_amount_from_numtext(number_text_norm(norm))
+
+
 def parse_amount(col: Column) -> Column:
     return parse_amount_from_norm(normalize_text(col))
 
@@ -128,13 +133,17 @@ def looks_percentage_norm(norm: Column) -> Column:
     return norm.endswith("%") & looks_number_norm(F.regexp_replace(norm, "%$", ""))
 
 
-def parse_percentage_from_norm(norm: Column) -> Column:
+def parse_percentage_from_numtext(numtext: Column) -> Column:
     """Fraction: trailing '%' divides by 100; otherwise values above 1 do."""
-    n = parse_amount_from_norm(norm).cast("double")
-    explicit = number_text_norm(norm).endswith("%")
+    n = parse_amount_from_numtext(numtext).cast("double")
+    explicit = numtext.endswith("%")
     return F.when(n.isNull(), F.lit(None).cast("double")).when(explicit | (n > 1), n / 100.0).otherwise(n)
 
 
+def parse_percentage_from_norm(norm: Column) -> Column:
+    return parse_percentage_from_numtext(number_text_norm(norm))
+
+
 def parse_percentage(col: Column) -> Column:
     return parse_percentage_from_norm(normalize_text(col))
 
@@ -146,16 +155,22 @@ def _make_date(y: Column, m: Column, d: Column) -> Column:
     return ts.cast("date")
 
 
+_MONTH_ALTERNATION = "(" + "|".join(
+    name for name, _ in sorted(ARABIC_MONTHS, key=lambda kv: -len(kv[0]))
+) + ")"
+
+
+def _month_number(name: Column) -> Column:
+    return F.create_map(*[F.lit(x) for n, num in ARABIC_MONTHS for x in (n, num)])[name]
+
+
 def _arabic_month_date(norm: Column) -> Column:
     """Date from '<day> <Arabic month> <year>' style text, else NULL."""
     t = F.lower(norm)
-    month = None
-    for name, num in ARABIC_MONTHS:
-        hit = t.rlike(_NB + name + _NA)
-        month = F.when(hit, F.lit(num)) if month is None else month.when(hit, F.lit(num))
+    name = F.regexp_extract(t, _NB + _MONTH_ALTERNATION + _NA, 1)
     year = F.regexp_extract(t, _NB + "([0-9]{4})" + _NA, 1)
     day = F.regexp_extract(t, _NB + "(0?[1-9]|[12][0-9]|3[01])" + _NA, 1)
-    return F.when((year != "") & (day != ""), _make_date(year, month, day))
+    return F.when((name != "") & (year != "") & (day != ""), _make_date(year, _month_number(name), day))
 
 
 def arabic_month_hit(norm: Column) -> Column:
