@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mizan.operators import silver as S
 from mizan.plans.profiling import bronze_patients, bronze_visits
+from mizan.session import materialize
 
 
 def clean_visits_silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,6 +19,15 @@ def clean_patients_silver(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.build_silver(bronze_patients(spark, base_dir), S.PATIENT_KINDS)
 
 
+def silver_visits_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver visits written once for jobs that read them several times."""
+    return materialize(clean_visits_silver(spark, base_dir), "silver_visits")
+
+
+def silver_patients_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return materialize(clean_patients_silver(spark, base_dir), "silver_patients")
+
+
 def cleaning_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What cleaning did to each visit column, with failure samples."""
     return S.cleaning_stats(bronze_visits(spark, base_dir), S.VISIT_KINDS)

@@ -14,6 +14,7 @@ from mizan.functions import parsing as P
 from mizan.functions import text as T
 from mizan.operators import bronze as B
 from mizan.operators import profile as PR
+from mizan.session import materialize
 from mizan.tables import (
     DEPARTMENT_COLUMNS, PATIENT_COLUMNS, ROW_KEY, VISIT_COLUMNS, read_table,
 )
@@ -47,7 +48,9 @@ def raw_sources(spark: SparkSession, base_dir: str, with_departments: bool = Fal
 
 
 def classified_values(spark: SparkSession, base_dir: str, with_departments: bool = False) -> DataFrame:
-    return PR.classify_values(PR.value_histogram(raw_sources(spark, base_dir, with_departments)))
+    """The classified value histogram of the raw tables, written once and re-read."""
+    return materialize(PR.classify_values(PR.value_histogram(raw_sources(spark, base_dir, with_departments))),
+                       "value_histogram")
 
 
 def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,7 +76,7 @@ def physical_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def semantic_types_all(spark: SparkSession, base_dir: str) -> DataFrame:
     srcs = raw_sources(spark, base_dir, with_departments=True)
-    profiles = PR.column_profiles(PR.classify_values(PR.value_histogram(srcs)))
+    profiles = PR.column_profiles(classified_values(spark, base_dir, with_departments=True))
     return PR.semantic_types(srcs, profiles)
 
 
@@ -84,14 +87,14 @@ def semantic_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     srcs = raw_sources(spark, base_dir)
-    profiles = PR.column_profiles(PR.classify_values(PR.value_histogram(srcs)))
+    profiles = PR.column_profiles(classified_values(spark, base_dir))
     return PR.table_profiles(srcs, profiles)
 
 
 def classify_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """fact / dim / bridge / flat for the visit, patient and department tables."""
     srcs = raw_sources(spark, base_dir, with_departments=True)
-    profiles = PR.column_profiles(PR.classify_values(PR.value_histogram(srcs)))
+    profiles = PR.column_profiles(classified_values(spark, base_dir, with_departments=True))
     types = PR.semantic_types(srcs, profiles)
     rows = profiles.groupBy("table_name").agg(F.max("total").alias("row_count"))
     return PR.classify_tables(types.select("table_name", "column_name", "semantic_type"), profiles, rows)
@@ -225,7 +228,7 @@ def profile_shared_tables(spark: SparkSession, base_dir: str) -> DataFrame:
         text = shared_text_frame(raw)
         srcs.append(PR.ProfileSource(name, text.withColumn("_k", F.lit(None).cast("bigint")),
                                      list(raw.columns), ["_k"]))
-    classified = PR.classify_values(PR.value_histogram(srcs))
+    classified = materialize(PR.classify_values(PR.value_histogram(srcs)), "shared_value_histogram")
     prof = PR.column_profiles(classified)
     types = PR.physical_types(classified)
     keys = ["table_name", "column_name", "ordinal"]
@@ -233,3 +236,19 @@ def profile_shared_tables(spark: SparkSession, base_dir: str) -> DataFrame:
         "table_name", "column_name", "total", "null_count", "unique_count", "uniqueness_ratio",
         "physical_type", "confidence",
     )
+
+
+# Reference SQL (DuckDB dialect) for the raw record hash, used by the tests.
+RECORD_HASHES_SQL = """
+WITH d AS (SELECT DISTINCT ON (source_file_id, source_row) * FROM visit_rows)
+SELECT source_file_id, source_row,
+  sha1(concat_ws('', coalesce(visit_no, chr(0)), chr(31), coalesce(patient_id, chr(0)), chr(31),
+    coalesce(visit_date, chr(0)), chr(31), coalesce(dept_code, chr(0)), chr(31), coalesce(doctor_code, chr(0)), chr(31),
+    coalesce(total_amount, chr(0)), chr(31), coalesce(discount_pct, chr(0)), chr(31), coalesce(insured, chr(0)), chr(31),
+    coalesce(status, chr(0)), chr(31), coalesce(notes, chr(0)), chr(31))) AS raw_record_hash,
+  substr(sha1(concat_ws('', coalesce(visit_no, chr(0)), chr(31), coalesce(patient_id, chr(0)), chr(31),
+    coalesce(visit_date, chr(0)), chr(31), coalesce(dept_code, chr(0)), chr(31), coalesce(doctor_code, chr(0)), chr(31),
+    coalesce(total_amount, chr(0)), chr(31), coalesce(discount_pct, chr(0)), chr(31), coalesce(insured, chr(0)), chr(31),
+    coalesce(status, chr(0)), chr(31), coalesce(notes, chr(0)), chr(31))), 1, 8) AS short_hash
+FROM d
+"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ENGINE_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -14,15 +15,19 @@ ENGINE_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.codegen.methodSplitThreshold": "256",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "mizan", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  driver_memory: str = "16g", extra: dict | None = None) -> SparkSession:
     """A session with the engine's settings (used by tests and local runs)."""
     b = SparkSession.builder.master(master).appName(app)
-    for k, v in {**ENGINE_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
+    conf = {**ENGINE_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
+            "spark.driver.memory": driver_memory, **(extra or {})}
+    for k, v in conf.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -41,3 +46,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write a reused intermediate once as Parquet under the checkpoint folder
+    and read it back.
+
+    Later plans scan the written table (with column pruning and pushdown)
+    instead of recomputing its lineage, and a lost executor costs a re-read,
+    not a recomputation of everything upstream.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
