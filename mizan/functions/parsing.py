@@ -78,6 +78,12 @@ def parse_boolean(col: Column) -> Column:
     return parse_boolean_norm(normalize_text(col))
 
 
+# Characters a number text may hold before canonicalisation: digits, signs,
+# separators, parentheses, percent, spaces, apostrophes and the letters and
+# signs of the currency tokens. Anything else rules a number out at once.
+NUMBER_CHARS = "[^-+0-9.,'()% $€£¥A-Za-zرسعدكجما]"
+
+
 def number_text_norm(norm: Column) -> Column:
     """Canonical number text of a normalised value (may still end in '%').
 
@@ -86,7 +92,7 @@ def number_text_norm(norm: Column) -> Column:
     with commas only, several commas are thousands marks, one comma is a
     decimal point when at most two characters follow it.
     """
-    s = F.trim(F.regexp_replace(norm, CURRENCY_RE, ""))
+    s = F.when(~norm.rlike(NUMBER_CHARS), F.trim(F.regexp_replace(norm, CURRENCY_RE, "")))
     s = F.regexp_replace(s, "^\\((.+)\\)$", "-$1")
     s = F.regexp_replace(s, "[ ']", "")
     has_comma = s.contains(",")
@@ -173,8 +179,13 @@ def _arabic_month_date(norm: Column) -> Column:
     return F.when((name != "") & (year != "") & (day != ""), _make_date(year, _month_number(name), day))
 
 
+def _may_hold_arabic_month_date(norm: Column) -> Column:
+    """Necessary conditions (Arabic letters and a 4-digit year), cheap to test first."""
+    return norm.rlike("[\\u0621-\\u064A]") & norm.rlike("[0-9]{4}")
+
+
 def arabic_month_hit(norm: Column) -> Column:
-    return _arabic_month_date(norm).isNotNull()
+    return _may_hold_arabic_month_date(norm) & _arabic_month_date(norm).isNotNull()
 
 
 def parse_date_from_norm(norm: Column) -> Column:
@@ -201,7 +212,7 @@ def parse_date_from_norm(norm: Column) -> Column:
         F.when(norm.rlike(YMD_RE), ymd)
         .when(norm.rlike(COMPACT_RE), compact)
         .when(norm.rlike(ABY_RE), aby)
-        .otherwise(_arabic_month_date(norm))
+        .when(_may_hold_arabic_month_date(norm), _arabic_month_date(norm))
     )
 
 

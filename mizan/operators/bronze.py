@@ -25,9 +25,12 @@ def registered_files(uploads: DataFrame) -> DataFrame:
 
 
 def land_rows(rows: DataFrame, uploads: DataFrame, data_columns: list[str],
-              file_col: str = "source_file_id", row_col: str = "source_row") -> DataFrame:
+              file_col: str = "source_file_id", row_col: str = "source_row", with_ids: bool = True) -> DataFrame:
     """Bronze rows of exported records: data kept as text plus lineage.
 
+    ``with_ids=False`` leaves out the row id and load time (for streams,
+    where the sink assigns them).
+
     The registry join is an equi-join on file id; Spark's adaptive execution
     broadcasts the registry when its runtime size is small and falls back to
     a sort-merge join when it is not.
@@ -39,14 +42,16 @@ def land_rows(rows: DataFrame, uploads: DataFrame, data_columns: list[str],
         F.col("file_name").alias("_source_file_name"),
     )
     joined = distinct_rows.join(files, distinct_rows[file_col] == files["_reg_file_id"], "left")
+    ids = [F.monotonically_increasing_id().alias("_bronze_id")] if with_ids else []
+    stamp = [F.current_timestamp().alias("_ingested_at")] if with_ids else []
     return joined.select(
-        F.monotonically_increasing_id().alias("_bronze_id"),
+        *ids,
         "_batch_id",
         F.col(file_col).cast("bigint").alias("_source_file_id"),
         "_source_file_name",
         F.col(row_col).cast("bigint").alias("_source_row_number"),
         record_hash([F.col(c) for c in data_columns]).alias("_raw_record_hash"),
-        F.current_timestamp().alias("_ingested_at"),
+        *stamp,
         *[F.col(c).cast("string").alias(c) for c in data_columns],
     )
 

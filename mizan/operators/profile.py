@@ -99,32 +99,42 @@ def value_histogram(sources: list[ProfileSource]) -> DataFrame:
 
 
 def classify_values(vh: DataFrame) -> DataFrame:
-    """Per distinct value: normalised form, null-likeness and pattern tests."""
+    """Per distinct value: normalised form, null-likeness and pattern tests.
+
+    Computed in stages (normal form, number text, pattern flags, class) so
+    each test runs once per value and generated code stays small.
+    """
     v = F.col("value")
+    s1 = vh.withColumn("norm", T.normalize_text(v))
     norm = F.col("norm")
-    with_norm = vh.withColumn("norm", T.normalize_text(v))
-    trimmed = T.strip_ws(v)
-    is01 = F.lower(norm).isin("0", "1")
-    base_class = (
-        F.when(is01, F.lit("01"))
-        .when(P.parse_boolean_norm(norm).isNotNull(), F.lit("boolean"))
-        .when(trimmed.rlike(P.INT_RE), F.lit("integer"))
-        .when(P.looks_number_norm(norm), F.lit("float"))
-        .when(P.looks_date_norm(norm), F.lit("date"))
-        .otherwise(F.lit("string"))
-    )
-    return with_norm.select(
+    s2 = s1.select("*", T.strip_ws(v).alias("_trim"), P.number_text_norm(norm).alias("_nt"))
+    nt = F.col("_nt")
+    s3 = s2.select(
         "*",
         (v.isNull() | P.null_like_norm(norm)).alias("null_like"),
-        (v.isNotNull() & (trimmed == "")).alias("blank"),
-        base_class.alias("base_class"),
-        P.looks_number_norm(norm).alias("is_number"),
-        P.looks_percentage_norm(norm).alias("is_percentage"),
+        (v.isNotNull() & (F.col("_trim") == "")).alias("blank"),
+        F.regexp_replace(nt, "%$", "").rlike(P.NUMBER_RE).alias("is_number"),
+        (norm.endswith("%") & P.looks_number_norm(F.regexp_replace(norm, "%$", ""))).alias("is_percentage"),
         P.looks_date_norm(norm).alias("is_date"),
+        P.parse_boolean_norm(norm).isNotNull().alias("_is_bool"),
+        F.lower(norm).isin("0", "1").alias("_is01"),
+        F.col("_trim").rlike(P.INT_RE).alias("_is_int"),
+    )
+    base_class = (
+        F.when(F.col("_is01"), F.lit("01"))
+        .when(F.col("_is_bool"), F.lit("boolean"))
+        .when(F.col("_is_int"), F.lit("integer"))
+        .when(F.col("is_number"), F.lit("float"))
+        .when(F.col("is_date"), F.lit("date"))
+        .otherwise(F.lit("string"))
+    )
+    return s3.select(
+        "table_name", "column_name", "ordinal", "value", "cnt", "first_pos", "norm", "null_like", "blank",
+        base_class.alias("base_class"), "is_number", "is_percentage", "is_date",
         F.coalesce(F.substring(v, 1, 6).rlike(CURRENCY_HINT), F.lit(False)).alias("is_currency"),
         T.arabic_ratio(v).alias("arabic_ratio"),
         T.english_ratio(v).alias("english_ratio"),
-        P.parse_amount_from_norm(norm).cast("double").alias("number"),
+        P.parse_amount_from_numtext(nt).cast("double").alias("number"),
         F.length(v).alias("length"),
     )
 
