@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizan.functions import parsing as P
+from mizan.functions import sqltext as Q
 from mizan.functions import text as T
 
 # Physical classes in the order a value is tested.
@@ -98,44 +99,44 @@ def value_histogram(sources: list[ProfileSource]) -> DataFrame:
     )
 
 
+PCT_STRIPPED = "regexp_replace(`norm`, '%$', '')"
+
+
 def classify_values(vh: DataFrame) -> DataFrame:
     """Per distinct value: normalised form, null-likeness and pattern tests.
 
     Computed in stages (normal form, number text, pattern flags, class) so
-    each test runs once per value and generated code stays small.
+    each test runs once per value and generated code stays small; the
+    expressions are SQL text, one JVM call per column.
     """
-    v = F.col("value")
-    s1 = vh.withColumn("norm", T.normalize_text(v))
-    norm = F.col("norm")
-    s2 = s1.select("*", T.strip_ws(v).alias("_trim"), P.number_text_norm(norm).alias("_nt"))
-    nt = F.col("_nt")
+    Q.ensure_functions(vh.sparkSession)
+    v = "`value`"
+    s1 = vh.withColumn("norm", F.expr(Q.normalize_text(v)))
+    norm = "`norm`"
+    s2 = s1.select("*", F.expr(Q.strip_ws(v)).alias("_trim"), F.expr(Q.number_text(norm)).alias("_nt"))
     s3 = s2.select(
         "*",
-        (v.isNull() | P.null_like_norm(norm)).alias("null_like"),
-        (v.isNotNull() & (F.col("_trim") == "")).alias("blank"),
-        F.regexp_replace(nt, "%$", "").rlike(P.NUMBER_RE).alias("is_number"),
-        (norm.endswith("%") & P.looks_number_norm(F.regexp_replace(norm, "%$", ""))).alias("is_percentage"),
-        P.looks_date_norm(norm).alias("is_date"),
-        P.parse_boolean_norm(norm).isNotNull().alias("_is_bool"),
-        F.lower(norm).isin("0", "1").alias("_is01"),
-        F.col("_trim").rlike(P.INT_RE).alias("_is_int"),
+        F.expr(f"({v} IS NULL OR {Q.null_like(norm)})").alias("null_like"),
+        F.expr(f"({v} IS NOT NULL AND `_trim` = '')").alias("blank"),
+        F.expr(f"(regexp_replace(`_nt`, '%$', '') RLIKE {Q.lit(P.NUMBER_RE)})").alias("is_number"),
+        F.expr(f"(endswith({norm}, '%') AND {Q.looks_number(PCT_STRIPPED)})").alias("is_percentage"),
+        F.expr(Q.looks_date(norm)).alias("is_date"),
+        F.expr(f"({Q.parse_boolean(norm)} IS NOT NULL)").alias("_is_bool"),
+        F.expr(f"(lower({norm}) IN ('0', '1'))").alias("_is01"),
+        F.expr(f"(`_trim` RLIKE {Q.lit(P.INT_RE)})").alias("_is_int"),
     )
     base_class = (
-        F.when(F.col("_is01"), F.lit("01"))
-        .when(F.col("_is_bool"), F.lit("boolean"))
-        .when(F.col("_is_int"), F.lit("integer"))
-        .when(F.col("is_number"), F.lit("float"))
-        .when(F.col("is_date"), F.lit("date"))
-        .otherwise(F.lit("string"))
+        "CASE WHEN `_is01` THEN '01' WHEN `_is_bool` THEN 'boolean' WHEN `_is_int` THEN 'integer' "
+        "WHEN `is_number` THEN 'float' WHEN `is_date` THEN 'date' ELSE 'string' END"
     )
     return s3.select(
         "table_name", "column_name", "ordinal", "value", "cnt", "first_pos", "norm", "null_like", "blank",
-        base_class.alias("base_class"), "is_number", "is_percentage", "is_date",
-        F.coalesce(F.substring(v, 1, 6).rlike(CURRENCY_HINT), F.lit(False)).alias("is_currency"),
-        T.arabic_ratio(v).alias("arabic_ratio"),
-        T.english_ratio(v).alias("english_ratio"),
-        P.parse_amount_from_numtext(nt).cast("double").alias("number"),
-        F.length(v).alias("length"),
+        F.expr(base_class).alias("base_class"), "is_number", "is_percentage", "is_date",
+        F.expr(f"coalesce(substring({v}, 1, 6) RLIKE {Q.lit(CURRENCY_HINT)}, false)").alias("is_currency"),
+        F.expr(Q.arabic_ratio(v)).alias("arabic_ratio"),
+        F.expr(Q.english_ratio(v)).alias("english_ratio"),
+        F.expr(f"CAST({Q.amount_from_numtext('`_nt`')} AS DOUBLE)").alias("number"),
+        F.expr(f"length({v})").alias("length"),
     )
 
 

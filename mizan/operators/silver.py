@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mizan.functions import parsing as P
+from mizan.functions import sqltext as Q
 from mizan.functions import text as T
 from mizan.functions.hashing import record_hash
 from mizan.operators.profile import top_k
@@ -80,27 +81,32 @@ def clean_columns(df: DataFrame, kinds: dict[str, str], keep: list[str]) -> Data
     """Clean every column of ``kinds`` in staged projections.
 
     Each stage materialises one step (repair candidate, repaired text,
-    normalised text, typed value), so later steps reference a column instead
-    of repeating the earlier expression tree.
+    normalised text, number text, typed value), so later steps reference a
+    column instead of repeating the earlier expression tree. The expressions
+    are SQL text (see ``sqltext``): one JVM call per column and stage.
     """
+    Q.ensure_functions(df.sparkSession)
     cols = list(kinds)
+    c = {name: Q.ident(name) for name in cols}
     s1 = df.select(*keep, *cols, *[
-        F.when(T.looks_broken_arabic(F.col(c)), T.recode_cp1256(F.col(c))).alias(f"_cand_{c}") for c in cols
+        F.expr(f"CASE WHEN {Q.looks_broken_arabic(c[n])} THEN {Q.recode_cp1256(c[n])} END").alias(f"_cand_{n}")
+        for n in cols
     ])
     s2 = s1.select(*keep, *cols, *[
-        F.when(F.col(f"_cand_{c}").isNotNull()
-               & (T.arabic_ratio(F.col(f"_cand_{c}")) > T.arabic_ratio(F.col(c))), F.col(f"_cand_{c}"))
-        .otherwise(F.col(c)).alias(f"_rep_{c}") for c in cols
-    ])
-    s3 = s2.select(*keep, *cols, *[T.normalize_text(F.col(f"_rep_{c}")).alias(f"_norm_{c}") for c in cols])
-    numeric = [c for c in cols if kinds[c] in ("amount", "fraction")]
-    s4 = s3.select("*", *[P.number_text_norm(F.col(f"_norm_{c}")).alias(f"_nt_{c}") for c in numeric])
-    return s4.select(*keep, *[
-        F.when(F.col(c).isNull() | P.null_like_norm(F.col(f"_norm_{c}")), F.lit(None))
-        .otherwise(convert(F.col(f"_norm_{c}"), kinds[c], F.col(f"_nt_{c}") if c in numeric else None))
-        .cast(SPARK_TYPES[kinds[c]]).alias(c)
-        for c in cols
+        F.expr(f"CASE WHEN `_cand_{n}` IS NOT NULL AND {Q.arabic_ratio(f'`_cand_{n}`')} > {Q.arabic_ratio(c[n])} "
+               f"THEN `_cand_{n}` ELSE {c[n]} END").alias(f"_rep_{n}") for n in cols
     ])
+    s3 = s2.select(*keep, *cols, *[F.expr(Q.normalize_text(f"`_rep_{n}`")).alias(f"_norm_{n}") for n in cols])
+    numeric = [n for n in cols if kinds[n] in ("amount", "fraction")]
+    s4 = s3.select("*", *[F.expr(Q.number_text(f"`_norm_{n}`")).alias(f"_nt_{n}") for n in numeric])
+
+    def typed(n: str) -> str:
+        norm = f"`_norm_{n}`"
+        conv = Q.convert(norm, kinds[n], f"`_nt_{n}`" if n in numeric else None)
+        return (f"CAST(CASE WHEN {c[n]} IS NULL OR {Q.null_like(norm)} THEN NULL ELSE {conv} END "
+                f"AS {Q.SQL_TYPES[kinds[n]]})")
+
+    return s4.select(*keep, *[F.expr(typed(n)).alias(n) for n in cols])
 
 
 def hash_text(col: Column, kind: str) -> Column:
@@ -118,11 +124,12 @@ def clean_rows(bronze: DataFrame, kinds: dict[str, str]) -> DataFrame:
     """Cleaned rows (before duplicate removal) with hash and row quality."""
     cols = list(kinds)
     cleaned = clean_columns(bronze, kinds, ["_batch_id", "_source_file_id", "_source_row_number"])
-    h = record_hash([hash_text(F.col(c), kinds[c]) for c in cols])
-    quality = sum(F.col(c).isNotNull().cast("int") for c in cols) / float(len(cols))
+    h = F.expr(Q.record_hash([Q.hash_text(Q.ident(c), kinds[c]) for c in cols]))
+    quality = F.expr("CAST((" + " + ".join(f"CAST({Q.ident(c)} IS NOT NULL AS INT)" for c in cols)
+                     + f") AS DOUBLE) / {float(len(cols))}")
     return cleaned.select(
         "_batch_id", "_source_file_id", "_source_row_number",
-        h.alias("_clean_record_hash"), quality.cast("double").alias("_quality_score"), *cols,
+        h.alias("_clean_record_hash"), quality.alias("_quality_score"), *cols,
     )
 
 
