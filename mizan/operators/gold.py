@@ -70,15 +70,15 @@ def net_amount(amount: Column, discount: Column) -> Column:
     return amount * (1 - F.coalesce(discount, F.lit(0.0)))
 
 
-def kpi_summary(facts: dict[str, DataFrame]) -> DataFrame:
-    """One row per fact table: rows and mean Gold quality; 'no_facts' when none."""
+def kpi_summary(facts: dict[str, DataFrame], spark=None) -> DataFrame:
+    """One row per fact table: rows and mean Gold quality; one 'no_facts' row when none."""
     parts = [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
                F.avg("_gold_quality_score").alias("avg_quality")).select(F.lit(name).alias("fact_table"), "*")
         for name, df in sorted(facts.items())
     ]
     if not parts:
-        raise ValueError("kpi_summary needs a session-bound fact; use no_facts_row for none")
+        return spark.createDataFrame([("no_facts", 0, None)], "fact_table string, row_count bigint, avg_quality double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

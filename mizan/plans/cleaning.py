@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mizan.operators import silver as S
 from mizan.plans.profiling import bronze_patients, bronze_visits
-from mizan.session import materialize
+from mizan.session import reuse_or_materialize
+from mizan.tables import table_path
 
 
 def clean_visits_silver(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,11 +22,14 @@ def clean_patients_silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_visits_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver visits written once for jobs that read them several times."""
-    return materialize(clean_visits_silver(spark, base_dir), "silver_visits")
+    return reuse_or_materialize(spark, "silver_visits", [table_path(base_dir, t) for t in ("visit_rows", "upload_files")],
+                                lambda: clean_visits_silver(spark, base_dir))
 
 
 def silver_patients_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(clean_patients_silver(spark, base_dir), "silver_patients")
+    return reuse_or_materialize(spark, "silver_patients",
+                                [table_path(base_dir, t) for t in ("patient_rows", "upload_files")],
+                                lambda: clean_patients_silver(spark, base_dir))
 
 
 def cleaning_stats(spark: SparkSession, base_dir: str) -> DataFrame:

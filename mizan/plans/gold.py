@@ -9,9 +9,9 @@ from mizan.operators import approval as A
 from mizan.operators import gold as G
 from mizan.operators.silver import PATIENT_KINDS, VISIT_KINDS
 from mizan.plans.cleaning import silver_patients_table, silver_visits_table
-from mizan.session import materialize
+from mizan.session import reuse_or_materialize
 from mizan.plans.relations import SUGGESTION_KEY, clinic_suggestions
-from mizan.tables import read_table
+from mizan.tables import read_table, table_path
 
 FACT_NAME = "gold_fact_visits"
 
@@ -58,8 +58,9 @@ VISIT_COLUMNS = list(VISIT_KINDS)
 
 def gold_dim_patients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Patient dimension: one row per patient key, latest-by-maximum attributes."""
-    return materialize(G.build_dimension(silver_patients_table(spark, base_dir), "patient_id", PATIENT_ATTRS, "patients",
-                             "silver_patients"), "gold_dim_patients")
+    inputs = [table_path(base_dir, t) for t in ("patient_rows", "upload_files")]
+    return reuse_or_materialize(spark, "gold_dim_patients", inputs, lambda: G.build_dimension(
+        silver_patients_table(spark, base_dir), "patient_id", PATIENT_ATTRS, "patients", "silver_patients"))
 
 
 def gold_dim_departments(spark: SparkSession, base_dir: str) -> DataFrame:

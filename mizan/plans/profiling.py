@@ -14,9 +14,9 @@ from mizan.functions import parsing as P
 from mizan.functions import text as T
 from mizan.operators import bronze as B
 from mizan.operators import profile as PR
-from mizan.session import materialize
+from mizan.session import materialize, reuse_or_materialize
 from mizan.tables import (
-    DEPARTMENT_COLUMNS, PATIENT_COLUMNS, ROW_KEY, VISIT_COLUMNS, read_table,
+    DEPARTMENT_COLUMNS, PATIENT_COLUMNS, ROW_KEY, VISIT_COLUMNS, read_table, table_path,
 )
 
 
@@ -49,8 +49,11 @@ def raw_sources(spark: SparkSession, base_dir: str, with_departments: bool = Fal
 
 def classified_values(spark: SparkSession, base_dir: str, with_departments: bool = False) -> DataFrame:
     """The classified value histogram of the raw tables, written once and re-read."""
-    return materialize(PR.classify_values(PR.value_histogram(raw_sources(spark, base_dir, with_departments))),
-                       "value_histogram")
+    tables = ["visit_rows", "patient_rows"] + (["departments"] if with_departments else [])
+    return reuse_or_materialize(
+        spark, "value_histogram" + ("_with_departments" if with_departments else ""),
+        [table_path(base_dir, t) for t in tables],
+        lambda: PR.classify_values(PR.value_histogram(raw_sources(spark, base_dir, with_departments))))
 
 
 def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from mizan.operators import profile as PR
 from mizan.operators import quality as Q
 from mizan.operators import relationships as R
 from mizan.plans.profiling import classified_values, raw_sources
-from mizan.session import materialize
+from mizan.session import reuse_or_materialize
 from mizan.plans.relations import clinic_suggestions, clinic_tables
-from mizan.tables import read_table
+from mizan.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +24,9 @@ log = logging.getLogger(__name__)
 def check_context(spark: SparkSession, base_dir: str) -> Q.CheckContext:
     srcs = raw_sources(spark, base_dir)
     values = classified_values(spark, base_dir)
-    profiles = materialize(PR.column_profiles(values), "column_profiles")
-    tables = materialize(PR.table_profiles(srcs, profiles), "table_profiles")
+    inputs = [table_path(base_dir, t) for t in ("visit_rows", "patient_rows")]
+    profiles = reuse_or_materialize(spark, "column_profiles", inputs, lambda: PR.column_profiles(values))
+    tables = reuse_or_materialize(spark, "table_profiles", inputs, lambda: PR.table_profiles(srcs, profiles))
     types = PR.physical_types(values)
     return Q.CheckContext(profiles=profiles, tables=tables, types=types, values=values)
 

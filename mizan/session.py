@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +61,49 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     instead of recomputing its lineage, and a lost executor costs a re-read,
     not a recomputation of everything upstream.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    return df.sparkSession.read.parquet(write_table(df, name))
+
+
+def write_table(df: DataFrame, name: str) -> str:
+    """Write ``df`` to a new folder under the checkpoint folder; return its path."""
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, bytes, modification time) of each input, to notice changed inputs."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for p in sorted(paths):
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        st = fs.getContentSummary(hp)
+        sig.append((p, st.getLength(), st.getFileCount(), fs.getFileStatus(hp).getModificationTime()))
+    return tuple(sig)
+
+
+def reuse_or_materialize(spark: SparkSession, name: str, inputs: list[str],
+                         build: Callable[[], DataFrame]) -> DataFrame:
+    """A reused intermediate, written once per session for unchanged inputs.
+
+    Jobs that need the same intermediate (Silver visits, the value
+    histogram, a dimension) read the table an earlier job wrote, as a
+    pipeline's later steps read the earlier steps' tables. The key includes
+    the size and modification time of every input, so changed inputs are
+    recomputed.
+    """
+    key = (id(spark), name, _signature(spark, inputs))
+    path = _WRITTEN.get(key)
+    if path is not None:
+        try:
+            return spark.read.parquet(path)
+        except Exception:
+            _WRITTEN.pop(key, None)
+    path = write_table(build(), name)
+    _WRITTEN[key] = path
     return spark.read.parquet(path)

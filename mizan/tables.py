@@ -21,3 +21,7 @@ BRONZE_KEY = ["_source_file_id", "_source_row_number"]
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One input table stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
