@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from mizan.functions import parsing as P
 from mizan.functions import sqltext as Q
 from mizan.functions import text as T
-from mizan.functions.hashing import record_hash
 from mizan.operators.profile import top_k
 
 # How each kind of column is converted after normalisation.
@@ -244,3 +243,25 @@ def silver_summary(name: str, bronze: DataFrame, silver: DataFrame) -> DataFrame
         (F.col("bronze_rows") - F.col("silver_rows")).cast("bigint").alias("duplicates_removed"),
         "quality_score",
     )
+
+
+def cleaning_findings(stats: DataFrame, table_name: str) -> DataFrame:
+    """Cleaning statistics as quality findings that cleaning already fixed."""
+    rules = [
+        ("ARABIC_TEXT_REPAIRED", "Info", "rows_arabic_repaired"),
+        ("VALUES_NORMALIZED", "Info", "rows_normalized"),
+        ("NULL_TOKENS_NORMALIZED", "Low", "rows_null_normalized"),
+        ("CONVERSION_FAILED", "Medium", "rows_failed"),
+    ]
+    parts = [
+        stats.where(F.col(col) > 0).select(
+            F.lit(table_name).alias("table_name"), "column_name", F.lit(issue).alias("issue_type"),
+            F.lit(sev).alias("severity"), F.col(col).cast("bigint").alias("affected_rows"),
+            (100.0 * F.col(col) / F.col("rows_total")).alias("affected_percentage"),
+            F.lit(True).alias("auto_fix_applied"))
+        for issue, sev, col in rules
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -98,12 +98,6 @@ def lineage_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-GOLD_FACT_TYPES = [
-    ("_gold_id", "bigint"), ("_batch_id", "string"), ("_source_silver_tables", "string"),
-    ("_gold_quality_score", "double"), ("_source_file_id", "bigint"), ("_source_row_number", "bigint"),
-]
-
-
 def bi_dictionary(spark: SparkSession, base_dir: str, samples: int = 3) -> DataFrame:
     """Per Gold fact column: type, NULL percentage (2 places) and top distinct values."""
     fact = gold_fact_visits(spark, base_dir)

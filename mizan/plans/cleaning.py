@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mizan.operators import silver as S
 from mizan.plans.profiling import bronze_patients, bronze_visits

@@ -87,10 +87,6 @@ class RunLog:
         return {r["step"] for r in latest.where(F.col("status") == "done").collect()}
 
 
-def _silver_with_metadata(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
-    return S.with_type_metadata(df, kinds)
-
-
 def run_until_approval(spark: SparkSession, base_dir: str, wh: Warehouse | None = None,
                        run_id: str = "run", stop_after: str | None = None) -> DataFrame:
     """Registration → Bronze → profiles → quality → Silver → suggestions, then stop
@@ -157,7 +153,9 @@ def run_until_approval(spark: SparkSession, base_dir: str, wh: Warehouse | None
     def silver():
         for name, kinds in (("visits", S.VISIT_KINDS), ("patients", S.PATIENT_KINDS)):
             b = wh.read(spark, "bronze", name)
-            wh.write(_silver_with_metadata(S.build_silver(b, kinds), kinds), "silver", name, partition="_batch_id")
+            wh.write(S.with_type_metadata(S.build_silver(b, kinds), kinds), "silver", name, partition="_batch_id")
+            stats = S.cleaning_stats(b, kinds)
+            wh.write(S.cleaning_findings(stats, f"silver_{name}"), "meta", "cleaning_issues", name)
 
     def relationships():
         wh.write(clinic_suggestions(spark, base_dir), "meta", "suggestions")
@@ -200,9 +198,20 @@ def run_until_approval_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_until_approval(spark, base_dir)
 
 
-def build_gold(spark: SparkSession, base_dir: str, wh: Warehouse) -> DataFrame:
-    """Gated Gold build written into the warehouse; raises for blocked batches
-    only when ``strict`` callers ask (see ``require_all_approved``)."""
+def record_decisions(spark: SparkSession, base_dir: str, wh: Warehouse) -> None:
+    """Applied decisions (one row per pair, latest wins) and the invalid ones set aside."""
+    decisions = read_table(spark, base_dir, "review_decisions")
+    wh.write(A.latest_decisions(decisions), "meta", "decisions")
+    wh.write(A.invalid_decisions(decisions), "meta", "decisions_rejected")
+    wh.write(gold.apply_decisions(spark, base_dir).where(F.col("status").isin(A.APPROVED)), "meta", "approved")
+
+
+def build_gold(spark: SparkSession, base_dir: str, wh: Warehouse, strict: bool = False) -> DataFrame:
+    """Gated Gold build written into the warehouse. Blocked batches get no Gold
+    rows; with ``strict`` an ApprovalRequiredError is raised for them instead."""
+    record_decisions(spark, base_dir, wh)
+    if strict:
+        require_all_approved(spark, base_dir)
     tables = gold.gold_tables(spark, base_dir)
     rows = []
     for name, (role, df) in tables.items():

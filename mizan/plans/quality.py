@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mizan.config import DEFAULT
 from mizan.functions import parsing as P
 from mizan.functions import text as T
 from mizan.operators import profile as PR
@@ -132,7 +133,8 @@ def approx_profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
                       "approx_median")
 
 
-def sampled_profile(spark: SparkSession, base_dir: str, max_rows: int = 100_000, seed: int = 42) -> DataFrame:
+def sampled_profile(spark: SparkSession, base_dir: str, max_rows: int = DEFAULT.profiler_sample_rows,
+                    seed: int = DEFAULT.sample_seed) -> DataFrame:
     """Null, numeric and Arabic shares on a seeded sample of at most ``max_rows`` rows per table."""
     parts = []
     for src in raw_sources(spark, base_dir):
