@@ -122,8 +122,13 @@ def monthly_from(fact: DataFrame) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Visits and revenue per calendar month; undated visits left out."""
-    return monthly_from(gold_fact_visits(spark, base_dir))
+    """Visits and revenue per calendar month; undated visits left out.
+
+    The visit fact holds exactly one row per Silver visit with the same dates
+    and amounts, and the trend needs no surrogate key, so it reads Silver
+    directly and skips the two dimension lookups.
+    """
+    return monthly_from(silver_visits_table(spark, base_dir))
 
 
 def yoy_measures(spark: SparkSession, base_dir: str) -> DataFrame:

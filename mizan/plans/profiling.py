@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mizan.functions import identifiers as I
 from mizan.functions import parsing as P
+from mizan.functions import sqltext as Q
 from mizan.functions import text as T
 from mizan.operators import bronze as B
 from mizan.operators import profile as PR
@@ -160,30 +161,37 @@ def null_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select(*ROW_KEY, like.cast("int").alias("null_like_fields"), nulls.cast("int").alias("null_fields"))
 
 
-def parse_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+def _normalised(spark: SparkSession, base_dir: str, col: str) -> DataFrame:
+    """Distinct visit rows with the column and its normal form (one SQL expression)."""
+    Q.ensure_functions(spark)
     d = _distinct_visits(spark, base_dir)
-    norm = T.normalize_text(F.col("total_amount"))
-    amount = P.parse_amount_from_norm(norm)
-    failed = F.col("total_amount").isNotNull() & ~P.null_like_norm(norm) & amount.isNull()
-    return d.select(*ROW_KEY, "total_amount",
-                    F.when(~P.null_like_norm(norm), amount).alias("amount"), failed.alias("failed"))
+    return d.select(*ROW_KEY, col, F.expr(Q.normalize_text(Q.ident(col))).alias("_n"))
+
+
+def parse_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Amounts written with Arabic digits, separators, currency or parentheses as decimals."""
+    d = _normalised(spark, base_dir, "total_amount").select(
+        "*", F.expr(Q.number_text("_n")).alias("_nt"), F.expr(Q.null_like("_n")).alias("_nl"))
+    amount = f"CASE WHEN NOT _nl THEN {Q.amount_from_numtext('_nt')} END"
+    return d.select(*ROW_KEY, "total_amount", F.expr(amount).alias("amount")).select(
+        "*", (F.col("total_amount").isNotNull() & F.col("amount").isNull()
+              & ~F.expr(Q.null_like(Q.normalize_text("total_amount")))).alias("failed"))
 
 
 def parse_percentages(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _distinct_visits(spark, base_dir)
-    norm = T.normalize_text(F.col("discount_pct"))
-    return d.select(*ROW_KEY, "discount_pct",
-                    F.when(~P.null_like_norm(norm), P.parse_percentage_from_norm(norm)).alias("fraction"))
+    d = _normalised(spark, base_dir, "discount_pct")
+    frac = f"CASE WHEN NOT {Q.null_like('_n')} THEN {Q.percentage_from_numtext(Q.number_text('_n'))} END"
+    return d.select(*ROW_KEY, "discount_pct", F.expr(frac).alias("fraction"))
 
 
 def parse_booleans(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _distinct_visits(spark, base_dir)
-    return d.select(*ROW_KEY, "insured", P.parse_boolean(F.col("insured")).alias("insured_flag"))
+    d = _normalised(spark, base_dir, "insured")
+    return d.select(*ROW_KEY, "insured", F.expr(Q.parse_boolean("_n")).alias("insured_flag"))
 
 
 def parse_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = _distinct_visits(spark, base_dir)
-    return d.select(*ROW_KEY, "visit_date", P.parse_date(F.col("visit_date")).alias("visit_day"))
+    d = _normalised(spark, base_dir, "visit_date")
+    return d.select(*ROW_KEY, "visit_date", F.expr(Q.parse_date("_n")).alias("visit_day"))
 
 
 def safe_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
