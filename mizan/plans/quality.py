@@ -157,7 +157,7 @@ def approx_value_overlap(spark: SparkSession, base_dir: str, exact_below: int =
     values are intersected exactly."""
     tables = clinic_tables(spark, base_dir)
     values = R.column_values(tables)
-    stats = R.column_stats(tables)
+    stats = R.column_stats(tables, values)
     sketches = values.groupBy("col_id").agg(F.theta_sketch_agg("value").alias("sk"))
     pairs = R.candidate_pairs(spark, tables)
     sa = stats.select(F.col("col_id").alias("col_a"), F.col("distinct").alias("distinct_a"))
