@@ -187,26 +187,24 @@ def cleaning_stats(bronze: DataFrame, kinds: dict[str, str], samples: int = 5) -
                                F.col(c).alias("raw")) for i, c in enumerate(cols)])
     long = bronze.select(F.inline(cells))
     vh = long.groupBy("ordinal", "column_name", "raw").agg(F.count(F.lit(1)).alias("cnt"))
-    raw = F.col("raw")
-    cand = vh.select("*", F.when(T.looks_broken_arabic(raw), T.recode_cp1256(raw)).alias("cand"))
-    rep = cand.select("ordinal", "column_name", "raw", "cnt", F.when(
-        F.col("cand").isNotNull() & (T.arabic_ratio(F.col("cand")) > T.arabic_ratio(raw)), F.col("cand")
-    ).otherwise(raw).alias("repaired"))
-    base = rep.select("*", T.normalize_text(F.col("repaired")).alias("norm"))
-    kind_of = F.create_map(*[F.lit(x) for c in cols for x in (c, kinds[c])])
-    base = base.select("*", kind_of[F.col("column_name")].alias("kind"))
-    base = base.select("*", P.number_text_norm(F.col("norm")).alias("nt"))
-    converted = None
-    for k in sorted(set(kinds.values())):
-        expr = convert(F.col("norm"), k, F.col("nt")).isNotNull()
-        converted = F.when(F.col("kind") == k, expr) if converted is None else converted.when(F.col("kind") == k, expr)
+    Q.ensure_functions(bronze.sparkSession)
+    cand = vh.select("*", F.expr(f"CASE WHEN {Q.looks_broken_arabic('raw')} THEN {Q.recode_cp1256('raw')} END")
+                     .alias("cand"))
+    rep = cand.select("ordinal", "column_name", "raw", "cnt", F.expr(
+        f"CASE WHEN cand IS NOT NULL AND {Q.arabic_ratio('cand')} > {Q.arabic_ratio('raw')} THEN cand ELSE raw END"
+    ).alias("repaired"))
+    base = rep.select("*", F.expr(Q.normalize_text("repaired")).alias("norm"))
+    kind_of = "map(" + ", ".join(f"{Q.lit(c)}, {Q.lit(kinds[c])}" for c in cols) + ")[column_name]"
+    base = base.select("*", F.expr(kind_of).alias("kind"), F.expr(Q.number_text("norm")).alias("nt"))
+    conv = "CASE " + " ".join(f"WHEN kind = {Q.lit(k)} THEN ({Q.convert('norm', k, 'nt')}) IS NOT NULL"
+                              for k in sorted(set(kinds.values()))) + " END"
     st = base.select(
         "*",
-        raw.isNull().alias("null_input"),
-        (raw.isNotNull() & (F.col("repaired") != raw)).alias("repaired_changed"),
-        (raw.isNotNull() & (F.col("norm") != T.strip_ws(F.col("repaired")))).alias("normalized"),
-        (raw.isNull() | P.null_like_norm(F.col("norm"))).alias("null_norm"),
-        converted.alias("conv"),
+        F.expr("raw IS NULL").alias("null_input"),
+        F.expr("raw IS NOT NULL AND repaired <> raw").alias("repaired_changed"),
+        F.expr(f"raw IS NOT NULL AND norm <> {Q.strip_ws('repaired')}").alias("normalized"),
+        F.expr(f"raw IS NULL OR {Q.null_like('norm')}").alias("null_norm"),
+        F.expr(conv).alias("conv"),
     )
 
     def w(cond):
