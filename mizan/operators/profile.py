@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from mizan.functions import parsing as P
 from mizan.functions import sqltext as Q
 from mizan.functions import text as T
+from mizan.functions.hashing import record_hash
 
 # Physical classes in the order a value is tested.
 PHYSICAL_CLASSES = ["boolean", "integer", "float", "date", "string"]
@@ -307,15 +308,37 @@ def is_id_name(name: Column) -> Column:
     return reduce(lambda a, b: a | b, [n.contains(t) for t in ID_NAME_TOKENS]) | n.endswith("id")
 
 
-def leading_values(sources: list[ProfileSource], n: int = 200) -> DataFrame:
+def decided_by_name(sources: list[ProfileSource]) -> set[tuple[str, str]]:
+    """Columns whose name alone fixes the meaning, whatever their values.
+
+    The names are schema metadata (a few hundred rows at most); a name whose
+    first keyword hit is the 'id' group still depends on uniqueness and is
+    not listed.
+    """
+    spark = sources[0].df.sparkSession
+    names = spark.createDataFrame([(s.table_name, c) for s in sources for c in s.columns],
+                                  "table_name string, column_name string")
+    hits = names.select("table_name", "column_name",
+                        name_semantic(F.col("column_name"), F.lit(1.0)).alias("s"),
+                        name_semantic(F.col("column_name"), F.lit(0.0)).alias("s0"))
+    return {(r["table_name"], r["column_name"]) for r in hits.collect()
+            if r["s"] is not None and r["s"] == r["s0"]}
+
+
+def leading_values(sources: list[ProfileSource], n: int = 200,
+                   skip: set[tuple[str, str]] | None = None) -> DataFrame:
     """The first ``n`` non-null-like values of each column in source order.
 
     Each column is a distributed top-n by position (TakeOrderedAndProject
-    keeps n rows per task), so no column is gathered into one task.
+    keeps n rows per task), so no column is gathered into one task. Columns
+    in ``skip`` (decided by their names) are not scanned.
     """
     parts = []
+    skip = skip or set()
     for src in sources:
         for i, c in enumerate(src.columns):
+            if (src.table_name, c) in skip:
+                continue
             v = F.col(c).cast("string")
             rows = src.df.select(_position(src.df, src.order).alias("pos"), v.alias("value"))
             rows = rows.where(F.col("value").isNotNull() & ~P.null_like_norm(T.normalize_text(F.col("value"))))
@@ -328,7 +351,7 @@ def leading_values(sources: list[ProfileSource], n: int = 200) -> DataFrame:
 def semantic_types(sources: list[ProfileSource], profiles: DataFrame, sample: int = 200) -> DataFrame:
     """Business meaning per column: name keywords first, then leading values."""
     keys = ["table_name", "column_name", "ordinal"]
-    lead = leading_values(sources, sample)
+    lead = leading_values(sources, sample, decided_by_name(sources))
     v = T.strip_ws(F.col("value"))
     norm = T.normalize_text(F.col("value"))
 
@@ -372,9 +395,12 @@ def table_profiles(sources: list[ProfileSource], profiles: DataFrame) -> DataFra
     parts = []
     for src in sources:
         cols = [F.col(c) for c in src.columns]
-        groups = src.df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         empty = reduce(lambda a, b: a & b, [F.coalesce(c.cast("string"), F.lit("")) == "" for c in cols])
-        per_group = groups.select("n", empty.alias("empty"))
+        # Rows are compared through their SHA-1 record hash (NULL kept apart
+        # from ''), so the shuffle carries 40 characters per row instead of
+        # the whole row with its long notes.
+        keyed = src.df.select(record_hash([c.cast("string") for c in cols]).alias("_h"), empty.alias("empty"))
+        per_group = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("n"), F.first("empty").alias("empty"))
         parts.append(per_group.agg(
             F.sum("n").cast("bigint").alias("row_count"),
             F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
