@@ -179,3 +179,23 @@ SELECT file_id, batch_id, file_name, format, size_bytes, sha256,
             WHEN size_bytes > 536870912 THEN 'too_large' END AS reject_reason
 FROM g
 """
+
+LINEAGE_EDGES_SQL = """
+WITH f AS (SELECT DISTINCT ON (file_id) file_id, file_name FROM upload_files),
+raw AS (
+  SELECT DISTINCT 'raw' AS from_layer, coalesce(f.file_name, CAST(v.source_file_id AS VARCHAR)) AS from_object,
+         'bronze' AS to_layer, 'bronze_visits' AS to_object, 'ingested' AS relation
+  FROM (SELECT DISTINCT source_file_id FROM visit_rows) v LEFT JOIN f ON f.file_id = v.source_file_id
+  UNION
+  SELECT DISTINCT 'raw', coalesce(f.file_name, CAST(p.source_file_id AS VARCHAR)), 'bronze', 'bronze_patients', 'ingested'
+  FROM (SELECT DISTINCT source_file_id FROM patient_rows) p LEFT JOIN f ON f.file_id = p.source_file_id)
+SELECT * FROM raw
+UNION SELECT * FROM (VALUES
+  ('bronze', 'bronze_visits', 'silver', 'silver_visits', 'cleaned'),
+  ('bronze', 'bronze_patients', 'silver', 'silver_patients', 'cleaned'),
+  ('silver', 'silver_visits', 'gold', 'gold_fact_visits', 'built'),
+  ('silver', 'silver_patients', 'gold', 'gold_dim_patients', 'built'),
+  ('silver', 'departments', 'gold', 'gold_dim_departments', 'built'),
+  ('gold', 'gold_fact_visits', 'gold', 'gold_v_visits_flat', 'derived'),
+  ('gold', 'gold_fact_visits', 'gold', 'gold_v_kpi_summary', 'derived'))
+"""

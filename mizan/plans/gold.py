@@ -243,3 +243,21 @@ SELECT b.batch_id, coalesce(ok.approved, 0) AS approved, coalesce(ok.approved, 0
        CASE WHEN coalesce(ok.approved, 0) > 0 THEN NULL ELSE 'APPROVAL_REQUIRED' END AS error_code
 FROM b LEFT JOIN ok USING (batch_id)
 """
+
+BI_RELATIONSHIPS_SQL = """
+WITH d AS (SELECT *, lower(trim(action)) AS a FROM review_decisions),
+v AS (SELECT * FROM d WHERE a IN ('approve', 'reject') OR (a = 'edit' AND relation_type IS NOT NULL)),
+r AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY batch_id, lower(trim(source_table)), source_column, lower(trim(target_table)), target_column
+      ORDER BY decided_at DESC, decision_id DESC) AS rn
+  FROM v)
+SELECT batch_id, lower(trim(source_table)) AS from_table, source_column AS from_column,
+       lower(trim(target_table)) AS to_table, target_column AS to_column,
+       CASE WHEN a <> 'edit' THEN 'Unknown'
+            WHEN relation_type = 'one_to_one' THEN 'One : One' WHEN relation_type = 'one_to_many' THEN 'One : Many'
+            WHEN relation_type = 'many_to_one' THEN 'Many : One' WHEN relation_type = 'many_to_many' THEN 'Many : Many'
+            ELSE 'Unknown' END AS cardinality,
+       'Single' AS cross_filter
+FROM r WHERE rn = 1 AND a IN ('approve', 'edit')
+"""

@@ -27,6 +27,8 @@ def _norm(rows):
     (catalog.recent_batches, catalog.RECENT_BATCHES_SQL),
     (gold.apply_decisions, gold.APPLY_DECISIONS_SQL),
     (gold.approval_gate, gold.APPROVAL_GATE_SQL),
+    (gold.bi_relationships, gold.BI_RELATIONSHIPS_SQL),
+    (catalog.lineage_edges, catalog.LINEAGE_EDGES_SQL),
 ])
 def test_matches_reference_sql(spark, sf01, job, sql):
     got = [tuple(r) for r in job(spark, sf01).collect()]
