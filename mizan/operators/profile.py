@@ -384,6 +384,7 @@ def semantic_types(sources: list[ProfileSource], profiles: DataFrame, sample: in
         .otherwise(F.lit("unknown"))
     )
     prof = profiles.select(*keys, "uniqueness_ratio")
+    # one row per profiled column: bounded by the schemas, not the data
     joined = prof.join(F.broadcast(shares), keys, "left")
     return joined.select(
         *keys, F.coalesce(name_semantic(F.col("column_name"), u), by_values).alias("semantic_type")

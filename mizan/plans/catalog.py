@@ -113,6 +113,7 @@ def bi_dictionary(spark: SparkSession, base_dir: str, samples: int = 3) -> DataF
                    [F.col("cnt").desc(), F.col("value").asc()], samples, bucket_key=F.xxhash64("value"))
     top = top.groupBy("column_name").agg(F.array_sort(F.collect_list(F.struct("rank", "value"))).alias("_s"))
     types = spark.createDataFrame(list(dtypes.items()), "column_name string, data_type string")
+    # one row per fact column: bounded by the schema, not the data
     j = stats.join(top, "column_name", "left").join(F.broadcast(types), "column_name")
     return j.orderBy("ordinal").select(
         "column_name", "data_type", F.round(100.0 * F.col("nulls") / F.col("rows"), 2).alias("null_percentage"),

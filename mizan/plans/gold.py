@@ -9,7 +9,7 @@ from mizan.operators import approval as A
 from mizan.operators import gold as G
 from mizan.operators.silver import PATIENT_KINDS, VISIT_KINDS
 from mizan.plans.cleaning import silver_patients_table, silver_visits_table
-from mizan.session import reuse_or_materialize
+from mizan.session import broadcast_if_small, reuse_or_materialize
 from mizan.plans.relations import SUGGESTION_KEY, clinic_suggestions
 from mizan.tables import read_table, table_path
 
@@ -70,7 +70,7 @@ def gold_dim_departments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_from(silver_visits: DataFrame, dim_p: DataFrame, dim_d: DataFrame) -> DataFrame:
     return G.build_fact(silver_visits, VISIT_COLUMNS,
-                        [(dim_p, "patient_id", "patients_sk"), (F.broadcast(dim_d), "dept_code", "departments_sk")],
+                        [(dim_p, "patient_id", "patients_sk"), (broadcast_if_small(dim_d), "dept_code", "departments_sk")],
                         "silver_visits")
 
 
@@ -82,7 +82,7 @@ def gold_fact_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flat_from(fact: DataFrame, dim_p: DataFrame, dim_d: DataFrame) -> DataFrame:
     p = dim_p.select("patients_sk", F.col("patient_name").alias("_patient_name"))
-    d = F.broadcast(dim_d.select("departments_sk", F.col("name_en").alias("department_en")))
+    d = broadcast_if_small(dim_d.select("departments_sk", F.col("name_en").alias("department_en")))
     j = fact.join(p, "patients_sk", "left").join(d, "departments_sk", "left")
     vd = F.col("visit_date")
     return j.select(
@@ -155,7 +155,7 @@ def department_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits and revenue per department and service line; unmatched codes as one group."""
     dim_d = gold_dim_departments(spark, base_dir)
     f = gold_fact_visits(spark, base_dir)
-    d = F.broadcast(dim_d.select("departments_sk", F.col("dept_code").alias("_dc"), "name_en", "service_line"))
+    d = broadcast_if_small(dim_d.select("departments_sk", F.col("dept_code").alias("_dc"), "name_en", "service_line"))
     j = f.join(d, "departments_sk", "left")
     return j.groupBy(F.col("_dc").alias("dept_code"), "name_en", "service_line").agg(
         F.count(F.lit(1)).cast("bigint").alias("visit_count"), F.sum("total_amount").alias("total_revenue"),

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ENGINE_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -107,3 +108,13 @@ def reuse_or_materialize(spark: SparkSession, name: str, inputs: list[str],
     path = write_table(build(), name)
     _WRITTEN[key] = path
     return spark.read.parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast hint for a lookup proven small: at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger table is
+    returned unhinted, and adaptive execution plans its join from runtime
+    sizes instead.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
