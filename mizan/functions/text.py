@@ -92,7 +92,7 @@ ENGLISH_CLASS = "[A-Za-z]"
 MOJIBAKE_HINT = "[ÃÂØÙÚ]{2,}"
 
 
-def _translate_tables(for_identifier: bool, fold_taa: bool) -> tuple[str, str]:
+def _translate_tables(for_identifier: bool, fold_taa: bool, remove_tashkeel: bool = True) -> tuple[str, str]:
     src = LETTER_FROM + DIGITS_FROM
     dst = LETTER_TO + DIGITS_TO
     if fold_taa and not for_identifier:
@@ -102,7 +102,7 @@ def _translate_tables(for_identifier: bool, fold_taa: bool) -> tuple[str, str]:
         src += PUNCT_FROM
         dst += PUNCT_TO
     # characters with no counterpart in ``dst`` are deleted by translate
-    deleted = "".join(INVISIBLE_MARKS) + "".join(TASHKEEL) + TATWEEL
+    deleted = "".join(INVISIBLE_MARKS) + ("".join(TASHKEEL) if remove_tashkeel else "") + TATWEEL
     return src + deleted, dst
 
 
@@ -133,17 +133,19 @@ def normalize_text(
     for_identifier: bool = False,
     fold_taa: bool = False,
     enabled: bool = True,
+    remove_tashkeel: bool = True,
 ) -> Column:
     """Normalise mixed Arabic/English text; NULL becomes ''.
 
     Order: NFKC, drop invisible marks, drop tashkeel, drop tatweel, fold
     letter variants, digits to ASCII, Arabic punctuation to ASCII (not for
     identifiers), collapse white space and trim. With ``enabled=False`` the
-    value is only trimmed.
+    value is only trimmed. ``fold_taa`` and ``remove_tashkeel`` mirror the
+    settings of ``mizan.config.Config``.
     """
     if not enabled:
         return F.coalesce(strip_ws(col), F.lit(""))
-    src, dst = _translate_tables(for_identifier, fold_taa)
+    src, dst = _translate_tables(for_identifier, fold_taa, remove_tashkeel)
     out = F.translate(nfkc(col), src, dst)
     return F.coalesce(collapse_whitespace(out), F.lit(""))
 
