@@ -187,11 +187,36 @@ def pattern_shares(classified: DataFrame) -> DataFrame:
     )
 
 
+def weighted_median(nums: DataFrame, keys: list[str], value: str = "number", weight: str = "cnt") -> DataFrame:
+    """Exact median of a weighted multiset per group, without one task per group.
+
+    Distinct values are range-partitioned by (group, value); running counts
+    come from a count per partition and group (a table bounded by partitions
+    x groups) plus a running sum inside each partition. The median is the
+    mean of the values at ranks floor((n+1)/2) and floor(n/2)+1.
+    """
+    order = keys + [value]
+    ranged = nums.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_run", F.sum(weight).over(
+        Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+    per_part = local.groupBy("_pid", *keys).agg(F.sum(weight).alias("_w"))
+    offsets = per_part.select("_pid", *keys, F.coalesce(F.sum("_w").over(
+        Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    totals = per_part.groupBy(*keys).agg(F.sum("_w").alias("_n"))
+    cum = local.join(offsets, ["_pid", *keys]).join(totals, keys).select(
+        *keys, value, (F.col("_off") + F.col("_run")).alias("_cum"), "_n")
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+    return cum.groupBy(*keys).agg(
+        ((F.min(F.when(F.col("_cum") >= lo, F.col(value))) + F.min(F.when(F.col("_cum") >= hi, F.col(value))))
+         / 2).alias("median_value"))
+
+
 def numeric_stats(classified: DataFrame) -> DataFrame:
     """Mean, exact median and population standard deviation of parseable numbers.
 
     The distinct numbers of a column carry their counts, so the exact median
-    is a frequency-weighted percentile over distinct values, and the variance
+    comes from running counts over distinct values (``weighted_median``), and the variance
     is taken around the exact mean (second pass over the small per-column
     table) rather than from raw power sums.
     """
@@ -203,8 +228,8 @@ def numeric_stats(classified: DataFrame) -> DataFrame:
     first = nums.groupBy(*keys).agg(
         F.sum("cnt").cast("bigint").alias("numeric_count"),
         (F.sum(F.col("number") * F.col("cnt")) / F.sum("cnt")).alias("mean_value"),
-        F.percentile(F.col("number"), F.lit(0.5), F.col("cnt")).alias("median_value"),
     )
+    first = first.join(weighted_median(nums, keys), keys, "left")
     spread = nums.join(first.select(*keys, "mean_value"), keys).groupBy(*keys).agg(
         F.sqrt(F.sum(F.pow(F.col("number") - F.col("mean_value"), 2) * F.col("cnt")) / F.sum("cnt")).alias("stddev_value")
     )

@@ -57,3 +57,14 @@ def test_semantic_names(spark):
     assert got["total_amount"] == "amount" and got["discount_pct"] == "quantity"
     assert got["patient_id"] is None and got["order_id"] == "id"
     assert got["اسم الموظف"] == "name" and got["hotel"] == "phone"
+
+
+def test_weighted_median_matches_statistics(spark):
+    import statistics
+    # made-up weighted values: even and odd totals, repeats, a single value, negatives
+    rows = [("a", 1.0, 1), ("a", 2.0, 1), ("a", 3.0, 1), ("a", 4.0, 1), ("b", 5.0, 3), ("b", 1.0, 1),
+            ("c", 7.0, 1), ("d", -1.0, 2), ("d", 10.0, 2), ("e", 0.5, 5), ("e", 0.25, 4)]
+    df = spark.createDataFrame(rows, "k string, number double, cnt long")
+    got = {r["k"]: r["median_value"] for r in PR.weighted_median(df, ["k"]).collect()}
+    want = {k: statistics.median([v for kk, v, c in rows if kk == k for _ in range(c)]) for k in "abcde"}
+    assert got == want
