@@ -243,7 +243,7 @@ def numeric_stats(classified: DataFrame) -> DataFrame:
 
 
 def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank",
-          buckets: int = 64, bucket_key: Column | None = None) -> DataFrame:
+          buckets: int = 1024, bucket_key: Column | None = None) -> DataFrame:
     """Rows ranked 1..k per group, computed in two stages.
 
     A group may hold billions of rows (a unique column), so ranking all of
