@@ -79,3 +79,37 @@ def test_clean_visits_brute_force(spark, sf01):
         assert gpos == pos
         for c, a, b in zip(VISIT_COLUMNS, gvalues, values):
             assert (a == b) or (isinstance(a, float) and b is not None and abs(a - b) < 1e-9), (c, a, b)
+
+
+PATIENT_KIND = {"birth_date": "date", "registered_on": "date", "national_id": "digits"}
+
+
+def _clean_patient(v, col):
+    n = _norm(_repair(v))
+    if v is None or n.lower() in NULLS:
+        return None
+    kind = PATIENT_KIND.get(col, "text")
+    if kind == "date":
+        return _date(n)
+    if kind == "digits":
+        return int(n) if re.fullmatch("[0-9]+", n) and int(n) < 2 ** 63 else None
+    return n
+
+
+def test_clean_patients_brute_force(spark, sf01):
+    from mizan.tables import PATIENT_COLUMNS
+    raw = pd.read_parquet(os.path.join(sf01, "patient_rows.parquet")).drop_duplicates(["source_file_id", "source_row"])
+    raw = raw.astype(object).where(raw.notna(), None)
+    kept = {}
+    for r in raw.itertuples(index=False):
+        values = tuple(_clean_patient(getattr(r, c), c) for c in PATIENT_COLUMNS)
+        text = "".join(("\x00" if x is None else x.isoformat() if hasattr(x, "isoformat") else str(x)) + "\x1f"
+                       for x in values)
+        h = hashlib.sha1(text.encode()).hexdigest()
+        pos = (r.source_file_id, r.source_row)
+        if h not in kept or pos < kept[h][0]:
+            kept[h] = (pos, values)
+    got = {r["_clean_record_hash"]: ((r["_source_file_id"], r["_source_row_number"]),
+                                     tuple(r[c] for c in PATIENT_COLUMNS))
+           for r in cleaning.clean_patients_silver(spark, sf01).collect()}
+    assert got == kept
