@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mizan.operators.sequence import running_offsets, stored_in_order
 from mizan.functions import parsing as P
 from mizan.functions import sqltext as Q
 from mizan.functions import text as T
@@ -190,20 +191,19 @@ def pattern_shares(classified: DataFrame) -> DataFrame:
 def weighted_median(nums: DataFrame, keys: list[str], value: str = "number", weight: str = "cnt") -> DataFrame:
     """Exact median of a weighted multiset per group, without one task per group.
 
-    Distinct values are range-partitioned by (group, value); running counts
-    come from a count per partition and group (a table bounded by partitions
+    Distinct values are written once in (group, value) order; running counts
+    come from a count per part and group (a table bounded by partitions
     x groups) plus a running sum inside each partition. The median is the
     mean of the values at ranks floor((n+1)/2) and floor(n/2)+1.
     """
     order = keys + [value]
-    ranged = nums.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_run", F.sum(weight).over(
-        Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
-    per_part = local.groupBy("_pid", *keys).agg(F.sum(weight).alias("_w"))
-    offsets = per_part.select("_pid", *keys, F.coalesce(F.sum("_w").over(
-        Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    stored = stored_in_order(nums, order, "ordered_numbers")
+    local = stored.withColumn("_run", F.sum(weight).over(
+        Window.partitionBy("_part", *keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)))
+    per_part = stored.groupBy("_part", *keys).agg(F.sum(weight).alias("_w"))
+    offsets = running_offsets(per_part, "_part", "_w", "_off", within=keys).drop("_w")
     totals = per_part.groupBy(*keys).agg(F.sum("_w").alias("_n"))
-    cum = local.join(offsets, ["_pid", *keys]).join(totals, keys).select(
+    cum = local.join(offsets, ["_part", *keys]).join(totals, keys).select(
         *keys, value, (F.col("_off") + F.col("_run")).alias("_cum"), "_n")
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1

@@ -43,11 +43,14 @@ def build_session(master: str = "local[*]", app: str = "mizan", shuffle_partitio
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (local runs and tests), a fresh folder is
-    created and recorded in the session so later steps share it.
+    It must be a folder that every executor sees. Only a session that runs in
+    one local process may leave it unset; it then gets a fresh folder, which
+    later steps share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="mizan-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
