@@ -68,9 +68,14 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(write_table(df, name))
 
 
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A path under the checkpoint folder that nothing uses yet."""
+    return f"{checkpoint_root(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+
+
 def write_table(df: DataFrame, name: str) -> str:
     """Write ``df`` to a new folder under the checkpoint folder; return its path."""
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    path = new_table_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return path
 
