@@ -33,7 +33,7 @@ CHUNK_BITS, RANK_STEP = 8, 512
 BLOCK_TOKENS = 1 << 15
 END_ID = 0
 #: Words whose ids each Python worker remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 900_000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 STORE = "part long, block long, doc_ids array<long>, ends array<long>, levels array<struct<chunks: binary, more: binary, ranks: binary>>"
@@ -93,27 +93,53 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
-
-    def raw(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, known: dict[str, bytes], words: set[str], lead: str) -> None:
-        if len(known) + len(words) > KNOWN_WORDS:
+        self.line_end = int(self.raw("\n")[0])
+        self.line = self.raw("\n").tobytes()
+        self.marks = {m: self.raw(m).tobytes() if m else b"" for m in ("", ".", ",")}
+
+    def raw(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: set[str]) -> None:
+        """Keep the ids of `` word`` for words not met before.
+
+        A word is put together from its lines and their closing full stop or
+        comma, which the tokenizer never merges with letters. New pieces are
+        encoded many at once, a line each, and cut again at the line ends' id.
+        """
+        known = self.later
+        new = [w for w in words if w not in known]
+        if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
-        new = list(words - known.keys())
-        known.update(zip(new, self.raw([lead + w for w in new])))
+            new = list(words)
+        made, fresh = {}, {}
+        for w in new:
+            first, *more = w.split("\n")
+            lines = [first, *["\n" + x for x in more]]
+            if not all(x.strip("\n") and not x[-1].isspace() and not x[1:2].isspace() for x in lines):
+                known[w] = self.raw(" " + w).tobytes()
+                continue
+            made[w] = cores = [x[:-1] if x[-1] in ".," and "A" <= x[-2:-1] < "\u0250" and x[-2].isalpha() else x for x in lines]
+            fresh.update((c, None) for c in cores if c not in known)
+        if fresh:
+            ids = self.raw("".join([(c[1:] if c[0] == "\n" else " " + c) + "\n" for c in fresh]))
+            ends = np.flatnonzero(ids == self.line_end).tolist()
+            data, at = ids.tobytes(), 0
+            for c, end in zip(fresh, ends, strict=True):
+                known[c] = data[at:4 * end]
+                at = 4 * end + 4
+        for w, cores in made.items():
+            if w not in known:
+                known[w] = self.line.join([known[c] + self.marks[x[len(c) - 1 if i else len(c):]] for i, (c, x) in enumerate(zip(cores, w.split("\n")))])
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return self.raw([text])[0]
+            return self.raw(text).tobytes()
         head, *rest = split_words(text)
         if not self.later.keys() >= (seen := set(rest)):
-            self.learn(self.later, seen, " ")
-        if head not in self.first:
-            self.learn(self.first, {head}, "")
-        return self.first[head] + b"".join(map(self.later.__getitem__, rest))
+            self.learn(seen)
+        return self.raw(head).tobytes() + b"".join(map(self.later.__getitem__, rest))
 
 
 def split_words(text: str) -> list[str]:
