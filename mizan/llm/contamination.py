@@ -90,11 +90,11 @@ def _leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     # Written once: the plan would otherwise work out a fingerprint again wherever it is used.
     seen = materialize(seen.distinct().withColumn("bits", simhash(F.col("window"))), "windows")
     seen = seen.withColumn("block", F.explode(blocks_of(F.col("bits"))))
-    known = items.select("item_id", "n_words", "item_shingles", "item_bits", F.explode(blocks_of(F.col("item_bits"))).alias("block"))
+    known = items.select("item_id", "n_words", "item_bits", F.explode(blocks_of(F.col("item_bits"))).alias("block"))
     near = seen.join(F.broadcast(known), ["n_words", "block"]).where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
-    # Fingerprints that agree in several blocks meet once, in the first of them.
-    first = F.array_min(F.array_intersect(blocks_of(F.col("bits")), blocks_of(F.col("item_bits"))))
-    near = near.where(F.col("block") == first).withColumn("s", shingles(F.col("window")))
+    # Written for the same reason: shingles are made for these few pairs only. Fingerprints may meet in several blocks.
+    near = materialize(near.select("doc_id", "start", "n_words", "window", "item_id").distinct(), "near_windows")
+    near = near.withColumn("s", shingles(F.col("window"))).join(items.select("item_id", "item_shingles"), "item_id")
     both = F.size(F.array_intersect("s", "item_shingles"))
     near = near.withColumn("similarity", both / (F.size("s") + F.size("item_shingles") - both)).where(F.col("similarity") >= SIMILARITY)
     return near.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start"))).alias("m"), F.first("n_words").alias("n_words")).select(
@@ -106,7 +106,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``.
     NULL, empty and blank texts on either side match nothing; an item of
-    fewer than five words matches only as a whole. Repeated rows give one
+    fewer than five words matches only as a whole, and one without an item_id not at all. Repeated rows give one
     result. Empty tables give an empty result.
     """
     items = materialize(benchmark_items(benchmark), "benchmark_items")
