@@ -313,11 +313,11 @@ def export_csv_bundle(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = []
     for layer, name, df in tables:
         data = df.select([c for c in df.columns if not c.startswith("_")])
+        if data.isEmpty():
+            continue
         path = f"{out}/csv/{layer}/{name}"
         data.write.mode("overwrite").option("header", True).csv(path)
-        n = spark.read.option("header", True).csv(path).count()
-        if n > 0:
-            rows.append((layer, name, n, len(data.columns)))
+        rows.append((layer, name, spark.read.option("header", True).csv(path).count(), len(data.columns)))
     return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint, columns_written int")
 
 
