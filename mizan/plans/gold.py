@@ -185,31 +185,6 @@ def gold_tables(spark: SparkSession, base_dir: str) -> dict[str, tuple[str, Data
     }
 
 
-def run_gold(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gated Gold build: one row per Gold table with its role and row count."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-        F.lit(name).alias("table_name"), F.lit(role).alias("role"), "row_count")
-        for name, (role, df) in gold_tables(spark, base_dir).items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def gold_flat_copies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flat-copy Gold: every Silver table of allowed batches copied as a flat table."""
-    ok = allowed_batches(spark, base_dir).withColumnRenamed("batch_id", "_batch_id")
-    parts = []
-    for silver_name, df in (("silver_visits", silver_visits_table(spark, base_dir)),
-                            ("silver_patients", silver_patients_table(spark, base_dir))):
-        kept = df.join(ok, "_batch_id", "left_semi")
-        n_cols = len([c for c in df.columns if not c.startswith("_")])
-        parts.append(kept.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit("gold_" + silver_name.replace("silver_", "")).alias("table_name"), F.lit("flat").alias("role"),
-            "row_count", F.lit(n_cols).alias("column_count"), F.lit(silver_name).alias("source_silver_table")))
-    return parts[0].unionByName(parts[1])
-
-
 # Reference SQL (DuckDB dialect) for the decision jobs, used by the tests.
 APPLY_DECISIONS_SQL = """
 WITH d AS (

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from mizan.operators import approval as A
 from mizan.operators import profile as PR
-from mizan.operators import quality as Q
 from mizan.operators import silver as S
 from mizan.plans import catalog, gold
 from mizan.plans.cleaning import (
@@ -31,6 +29,7 @@ from mizan.plans.quality import all_findings
 from mizan.plans.relations import clinic_suggestions
 from mizan.session import checkpoint_root
 from mizan.tables import PATIENT_COLUMNS, VISIT_COLUMNS, read_table
+from mizan.warehouse import Warehouse, new_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,33 +41,6 @@ class StopRequested(RuntimeError):
     """Raised to stop a run after a given step (used to test restarts)."""
 
 
-@dataclass
-class Warehouse:
-    root: str
-
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root.rstrip("/"), *parts])
-
-    def write(self, df: DataFrame, *parts: str, partition: str | None = None) -> None:
-        w = df.write.mode("overwrite")
-        if partition:
-            w = w.partitionBy(partition)
-        w.parquet(self.path(*parts))
-
-    def read(self, spark: SparkSession, *parts: str) -> DataFrame:
-        return spark.read.parquet(self.path(*parts))
-
-    def exists(self, spark: SparkSession, *parts: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def new_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
-    """A fresh warehouse folder under the session's checkpoint folder."""
-    return Warehouse(f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}")
-
-
 class RunLog:
     """Step statuses of runs, appended to ``<warehouse>/meta/run_log``."""
 
@@ -103,7 +75,7 @@ def run_until_approval(spark: SparkSession, base_dir: str, wh: Warehouse | None
             try:
                 fn()
             except Exception as exc:
-                runlog.record(name, "failed", str(exc)[:500])
+                runlog.record(name, "failed", str(exc))
                 raise
             runlog.record(name, "done")
         if stop_after == name:
@@ -138,17 +110,8 @@ def run_until_approval(spark: SparkSession, base_dir: str, wh: Warehouse | None
         wh.write(PR.physical_types(values), "meta", "physical_types")
 
     def quality():
-        ctx = Q.CheckContext(profiles=wh.read(spark, "meta", "column_profiles"),
-                             tables=wh.read(spark, "meta", "table_profiles"),
-                             types=wh.read(spark, "meta", "physical_types"),
-                             values=wh.read(spark, "meta", "value_histogram"))
-        core = ["table_name", "column_name", "issue_type", "severity", "affected_rows"]
-        issues = reduce(DataFrame.unionByName, [
-            Q.QualityRunner().run(ctx).select(*core),
-            Q.text_issues(ctx.values, ctx.tables).select(*core),
-            Q.key_issues(ctx.profiles).select(*core),
-        ])
-        wh.write(issues.withColumn("layer", F.lit("bronze")), "meta", "issues")
+        # Findings are about the rows as uploaded: Bronze no longer has the repeated ones.
+        wh.write(all_findings(spark, base_dir).withColumn("layer", F.lit("bronze")), "meta", "issues")
 
     def silver():
         for name, kinds in (("visits", S.VISIT_KINDS), ("patients", S.PATIENT_KINDS)):
@@ -208,21 +171,46 @@ def record_decisions(spark: SparkSession, base_dir: str, wh: Warehouse) -> None:
 
 def build_gold(spark: SparkSession, base_dir: str, wh: Warehouse, strict: bool = False) -> DataFrame:
     """Gated Gold build written into the warehouse. Blocked batches get no Gold
-    rows; with ``strict`` an ApprovalRequiredError is raised for them instead."""
+    rows and are listed in ``meta/blocked_batches``; with ``strict`` an
+    ApprovalRequiredError is raised for them instead."""
     record_decisions(spark, base_dir, wh)
+    wh.write(gold.approval_gate(spark, base_dir).where("not gold_allowed"), "meta", "blocked_batches")
     if strict:
         require_all_approved(spark, base_dir)
     tables = gold.gold_tables(spark, base_dir)
     rows = []
     for name, (role, df) in tables.items():
-        partition = "_batch_id" if role == "fact" else None
+        partition = {"fact": "_batch_id", "view": "batch_id"}.get(role)
         wh.write(df, "gold", name, partition=partition)
-        rows.append((name, role, wh.read(spark, "gold", name).count()))
+        rows.append((name, role, spark.read.schema(df.schema).parquet(wh.path("gold", name)).count()))
     reg = spark.createDataFrame(rows, "table_name string, role string, row_count bigint")
     wh.write(reg, "meta", "gold_tables")
     return reg
 
 
+def run_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold build into a fresh warehouse: one row per table written, with its role and row count."""
+    return build_gold(spark, base_dir, new_warehouse(spark, "gold"))
+
+
+def gold_flat_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every Silver table's rows of allowed batches, written to Gold as a flat table and registered."""
+    wh = new_warehouse(spark, "gold_flat")
+    ok = gold.allowed_batches(spark, base_dir).withColumnRenamed("batch_id", "_batch_id")
+    rows = []
+    for name, df in (("visits", silver_visits_table(spark, base_dir)), ("patients", silver_patients_table(spark, base_dir))):
+        wh.write(df.join(ok, "_batch_id", "left_semi"), "gold", f"gold_{name}", partition="_batch_id")
+        columns = len([c for c in df.columns if not c.startswith("_")])
+        # The schema is given because a table without any row has no file to read it from.
+        stored = spark.read.schema(df.schema).parquet(wh.path("gold", f"gold_{name}"))
+        rows.append((f"gold_{name}", "flat", stored.count(), columns, f"silver_{name}"))
+    registry = spark.createDataFrame(
+        rows, "table_name string, role string, row_count bigint, column_count int, source_silver_table string")
+    wh.write(registry, "meta", "gold_tables")
+    wh.write(ok.select(F.col("_batch_id").alias("batch_id"), F.lit("gold_done").alias("stage")), "meta", "batch_stages")
+    return registry
+
+
 def require_all_approved(spark: SparkSession, base_dir: str) -> None:
     """Raise ApprovalRequiredError when any batch is blocked by the gate."""
     A.require_approval(gold.approval_gate(spark, base_dir))

@@ -15,7 +15,7 @@ from mizan.operators import profile as PR
 from mizan.operators import quality as Q
 from mizan.operators import relationships as R
 from mizan.plans.profiling import classified_values, raw_sources
-from mizan.session import reuse_or_materialize
+from mizan.session import materialize, reuse_or_materialize
 from mizan.plans.relations import clinic_suggestions, clinic_tables
 from mizan.tables import read_table, table_path
 
@@ -34,7 +34,7 @@ def check_context(spark: SparkSession, base_dir: str) -> Q.CheckContext:
 
 def quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile-based findings (nulls, blanks, duplicates, constants, mixed types, cardinality)."""
-    return Q.QualityRunner().run(check_context(spark, base_dir)).drop("check_name")
+    return Q.QualityRunner().run_written(check_context(spark, base_dir)).drop("check_name")
 
 
 def text_quality_issues(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def custom_quality_check(spark: SparkSession, base_dir: str) -> DataFrame:
     runner = Q.QualityRunner()
     runner.register_check("amount_sign", amount_sign_check)
     runner.register_check("broken", broken_check)
-    out = runner.run(check_context(spark, base_dir))
+    out = runner.run_written(check_context(spark, base_dir))
     if runner.failed:
         log.warning("skipped checks: %s", sorted(runner.failed))
     return out
@@ -139,40 +139,49 @@ def sampled_profile(spark: SparkSession, base_dir: str, max_rows: int = DEFAULT.
     parts = []
     for src in raw_sources(spark, base_dir):
         total = src.df.count()
-        frac = min(1.0, max_rows / total) if total else 1.0
-        sample = src.df if frac >= 1.0 else src.df.sample(False, frac, seed)
+        sample = src.df
+        if total > max_rows:
+            # The rows with the smallest seeded hashes: exactly max_rows, and the same ones in every run.
+            drawn = src.df.select("*", F.xxhash64(F.lit(seed), *src.order).alias("_place"))
+            sample = materialize(drawn.orderBy("_place").limit(max_rows).drop("_place"), "profile_sample")
         s = PR.ProfileSource(src.table_name, sample, src.columns, src.order)
         values = PR.classify_values(PR.value_histogram([s]))
         prof = PR.column_profiles(values)
         pat = PR.pattern_shares(values)
-        n = sample.count() if frac < 1.0 else total
+        n = min(total, max_rows)
         parts.append(prof.join(pat, ["table_name", "column_name", "ordinal"]).select(
             "table_name", "column_name", F.lit(total).cast("bigint").alias("total_rows"),
             F.lit(n).cast("bigint").alias("sample_rows"), "null_percentage", "numeric_pct", "arabic_pct"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_value_overlap(spark: SparkSession, base_dir: str, exact_below: int = 1000) -> DataFrame:
-    """Overlap estimated from per-column theta sketches; columns with few distinct
-    values are intersected exactly."""
+#: Distinct values drawn per column for the estimated overlap. The error of a share stays near 1 / (2 * sqrt(this)).
+DRAWN_VALUES = 10_000
+
+
+def approx_value_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overlap of every column pair, estimated from a sample of the smaller column's distinct values.
+
+    A value's hash decides whether a column draws it, so two columns draw the
+    same values at the same rate. Columns with at most ``DRAWN_VALUES``
+    distinct values draw them all, and their overlaps are exact.
+    """
     tables = clinic_tables(spark, base_dir)
-    values = R.column_values(tables)
-    stats = R.column_stats(tables, values)
-    sketches = values.groupBy("col_id").agg(F.theta_sketch_agg("value").alias("sk"))
-    pairs = R.candidate_pairs(spark, tables)
-    sa = stats.select(F.col("col_id").alias("col_a"), F.col("distinct").alias("distinct_a"))
-    sb = stats.select(F.col("col_id").alias("col_b"), F.col("distinct").alias("distinct_b"))
-    ka = sketches.select(F.col("col_id").alias("col_a"), F.col("sk").alias("sk_a"))
-    kb = sketches.select(F.col("col_id").alias("col_b"), F.col("sk").alias("sk_b"))
-    j = pairs.join(sa, "col_a").join(sb, "col_b").join(ka, "col_a", "left").join(kb, "col_b", "left")
-    est = F.when(F.col("sk_a").isNull() | F.col("sk_b").isNull(), F.lit(0)).otherwise(
-        F.round(F.theta_sketch_estimate(F.theta_intersection("sk_a", "sk_b"))).cast("bigint"))
-    small = F.least("distinct_a", "distinct_b") < exact_below
-    small_values = values.join(stats.where(F.col("distinct") < exact_below).select("col_id"), "col_id",
-                               "left_semi").select("value").distinct()
-    exact = R.pair_matches(values.join(small_values, "value", "left_semi"))
-    j = j.join(exact.withColumnRenamed("matching", "_exact"), ["col_a", "col_b"], "left")
-    m = F.when(small, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(est).cast("bigint")
+    values = materialize(R.column_values(tables), "column_values")
+    stats = R.column_stats(tables, values).select("col_id", "distinct", F.least(
+        F.lit(1.0), F.lit(DRAWN_VALUES) / F.greatest("distinct", F.lit(1))).alias("rate"))
+    stats = materialize(stats, "column_rates")
+    place = F.pmod(F.xxhash64("value"), F.lit(1 << 30)) / F.lit(1 << 30)
+    # One row per column, then at most about DRAWN_VALUES values per column: the schemas bound both broadcasts.
+    marked = values.join(F.broadcast(stats.select("col_id", "rate")), "col_id").select("col_id", "value", (place < F.col("rate")).alias("drawn"))
+    held = materialize(marked.join(F.broadcast(marked.where("drawn").select("value").distinct()), "value", "left_semi"), "drawn_values")
+    a, b = (held.select("value", F.col("col_id").alias(f"col_{x}"), F.col("drawn").alias(f"drawn_{x}")) for x in "ab")
+    shared = a.join(b, "value").where("col_a < col_b and (drawn_a or drawn_b)").groupBy("col_a", "col_b").agg(F.count(F.lit(1)).alias("n"))
+    j = R.candidate_pairs(spark, tables)
+    for x in "ab":
+        j = j.join(F.broadcast(stats.toDF(f"col_{x}", f"distinct_{x}", f"rate_{x}")), f"col_{x}")
+    j = j.join(shared, ["col_a", "col_b"], "left")
+    m = F.round(F.coalesce("n", F.lit(0)) / F.greatest("rate_a", "rate_b")).cast("bigint")
     return j.select("table_a", "column_a", "table_b", "column_b", F.col("distinct_a").cast("bigint"),
                     F.col("distinct_b").cast("bigint"), m.alias("approx_matching"),
                     F.least(F.lit(1.0), m / F.greatest(F.lit(1), F.least("distinct_a", "distinct_b"))).alias(
