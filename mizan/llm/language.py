@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mizan.llm.common import map_batches
 from mizan.session import materialize
 from mizan.tables import read_table
 
-#: Labelled documents that train the text model.
-TRAINING_DOCS = 2_000
+#: Labelled documents per language that train the text model, about.
+TRAINING_DOCS = 500
 #: Trigram buckets; trigrams that one text may count for, since they aren't independent.
 BUCKETS, TEXT_WEIGHT = 1 << 15, 60.0
 #: Documents that a domain's prior counts for in its hosts', and the whole table's in a domain's.
@@ -39,9 +39,15 @@ def trigrams(text: str) -> np.ndarray:
 
 
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and log-likelihood per trigram bucket and language, from ``TRAINING_DOCS`` documents with a declared language."""
-    ids = docs.where("declared is not null and doc_id is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
-    rows = docs.join(F.broadcast(ids.distinct()), "doc_id").select("declared", "text").where("text is not null and declared is not null")
+    """Languages, and log-likelihood per trigram bucket and language.
+
+    Every language that a document with text declares is there, however rare:
+    each gives about ``TRAINING_DOCS`` documents, or all it has.
+    """
+    labelled = docs.where("declared is not null and text is not null")
+    share = labelled.groupBy("declared").agg((TRAINING_DOCS / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    rows = labelled.join(F.broadcast(share), "declared").where(place < F.col("share")).select("declared", "text")
     counts: dict[str, np.ndarray] = {}
     for r in rows.toLocalIterator():
         seen = counts.setdefault(r["declared"], np.zeros(BUCKETS))
@@ -70,28 +76,31 @@ def _best(scores: Column) -> Column:
     return F.array_position(scores, F.array_max(scores)).cast("int")
 
 
-def _given_language(seen: DataFrame, value: str, n: int) -> DataFrame:
-    """``value`` and log P(value | language) as an array over the ``n`` languages."""
-    counts = seen.where(F.col(value).isNotNull()).groupBy(value).agg(
-        *[F.count(F.when(F.col("first") == i + 1, 1)).alias(f"n{i}") for i in range(n)])
-    every = Window.partitionBy()
-    return counts.select(value, F.array(*[F.log((F.col(f"n{i}") + 0.5) / (F.sum(f"n{i}").over(every) + 50.0)) for i in range(n)]).alias(f"{value}_given"))
+def _counts(seen: DataFrame, by: list[str], n: int) -> DataFrame:
+    """``by`` and ``counts``, the number of texts there in each of the ``n`` languages."""
+    per = seen.where("first is not null").groupBy(*by, "first").count()
+    per = per.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("first", "count"))).alias("m"))
+    return per.select(*by, F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.coalesce(F.try_element_at("m", i), F.lit(0))).alias("counts"))
+
+
+def _given_language(seen: DataFrame, value: str, totals: list[int]) -> DataFrame:
+    """``value`` and log P(value | language) as an array over the languages, which have ``totals`` texts with a value."""
+    counts = _counts(seen.where(F.col(value).isNotNull()), [value], len(totals))
+    return counts.select(value, F.zip_with("counts", F.lit(totals), lambda c, t: F.log((c + 0.5) / (t + 50.0))).alias(f"{value}_given"))
 
 
-def _priors(seen: DataFrame, n: int) -> DataFrame:
-    """``host`` and the log prior of each language there, smoothed by its domain's and the whole table's."""
-    hosts = seen.groupBy("host", "domain").agg(*[F.count(F.when(F.col("first") == i + 1, 1)).alias(f"n{i}") for i in range(n)])
-    total = hosts.agg(*[F.sum(f"n{i}").alias(f"t{i}") for i in range(n)])
-    domains = hosts.groupBy("domain").agg(*[F.sum(f"n{i}").alias(f"d{i}") for i in range(n)])
+def _priors(seen: DataFrame, totals: list[int]) -> DataFrame:
+    """``host``, ``domain`` and the log prior of each language there, smoothed by its domain's and the whole table's."""
+    n = len(totals)
 
-    def share(own: str, above: list[Column]) -> list[Column]:
-        size = sum((F.col(f"{own}{i}") for i in range(n)), F.lit(0))
-        return [(F.col(f"{own}{i}") + PRIOR_WEIGHT * above[i]) / (size + PRIOR_WEIGHT) for i in range(n)]
-    everywhere = [(F.col(f"t{i}") + 1) / (sum((F.col(f"t{j}") for j in range(n)), F.lit(0)) + n) for i in range(n)]
-    domains = domains.join(F.broadcast(total)).select("domain", *[c.alias(f"p{i}") for i, c in enumerate(share("d", everywhere))])
-    at = hosts.join(domains, hosts["domain"].eqNullSafe(domains["domain"])).select(
-        "host", F.array(*[F.log(c) for c in share("n", [F.col(f"p{i}") for i in range(n)])]).alias("prior"))
-    return at
+    def share(counts: str, above: Column) -> Column:
+        size = F.aggregate(counts, F.lit(0).cast("long"), lambda a, c: a + c)
+        return F.zip_with(counts, above, lambda c, p: (c + PRIOR_WEIGHT * p) / (size + PRIOR_WEIGHT))
+    everywhere = F.lit([(t + 1) / (sum(totals) + n) for t in totals])
+    hosts = _counts(seen, ["host", "domain"], n)
+    domains = _counts(seen, ["domain"], n).select(F.col("domain").alias("_domain"), share("counts", everywhere).alias("above"))
+    at = hosts.join(domains, hosts["domain"].eqNullSafe(domains["_domain"]))
+    return at.select("host", "domain", F.transform(share("counts", F.col("above")), lambda p: F.log(p)).alias("prior"))
 
 
 def identify(docs: DataFrame) -> DataFrame:
@@ -110,12 +119,14 @@ def identify(docs: DataFrame) -> DataFrame:
         return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
     seen = materialize(text_scores(docs, model).withColumn("first", _best(F.col("scores"))), "text_scores")
     n = len(names)
+    sizes = {r["first"]: r for r in seen.groupBy("first").agg(F.count("*").alias("all"), F.count("declared").alias("declared"), F.count("suffix").alias("suffix")).collect()}
+    totals = {v: [sizes[i + 1][v] if i + 1 in sizes else 0 for i in range(n)] for v in ("all", "declared", "suffix")}
+    priors = materialize(_priors(seen, totals["all"]).withColumnsRenamed({"host": "_host", "domain": "_domain"}), "host_priors")
     # Codes and suffixes are few; hosts may be many, so their join is left to the planner.
-    for value in ("declared", "suffix"):
-        given = _given_language(seen, value, n)
-        seen = seen.join(F.broadcast(given), value, "left")
-    priors = materialize(_priors(seen, n).withColumnRenamed("host", "_host"), "host_priors")
-    seen = seen.join(priors, seen["host"].eqNullSafe(priors["_host"]), "left")
+    given = [_given_language(seen, value, totals[value]) for value in ("declared", "suffix")]
+    for value, table in zip(("declared", "suffix"), given):
+        seen = seen.join(F.broadcast(table), value, "left")
+    seen = seen.join(priors, seen["host"].eqNullSafe(priors["_host"]) & seen["domain"].eqNullSafe(priors["_domain"]), "left")
     none = F.array_repeat(F.lit(0.0), n)
     total = F.col("scores")
     for extra in ("declared_given", "suffix_given", "prior"):

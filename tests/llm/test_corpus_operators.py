@@ -137,6 +137,15 @@ def test_language_from_text_and_other_evidence(spark, empty):
     assert language.identify(language.document_evidence(empty)).count() == 0
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCS", 20)
+    rng = random.Random(9)
+    sound = {"xx": "the and ing tion er ", "yy": "der und ein sch ung "}
+    rows = [(i, " ".join(rng.choices(sound[k].split(), k=40)), k, "h") for i in range(1000) for k in ["yy" if i % 400 == 7 else "xx"]]
+    d = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id: r.language for r in language.identify(language.document_evidence(d)).collect()} == {i: k for i, _, k, _ in rows}
+
+
 def test_page_evidence(spark):
     page = spark.createDataFrame([(1, "https://news.site.example/x", '<html lang="DE"><script>no</script><p>Guten Tag')], "page_id long, url string, html string")
     r = language.page_evidence(page).first()
