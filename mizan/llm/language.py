@@ -104,7 +104,7 @@ def _priors(seen: DataFrame, totals: list[int]) -> DataFrame:
 
 
 def identify(docs: DataFrame) -> DataFrame:
-    """``doc_id, language, confidence, accepted`` per row of ``docs``.
+    """``doc_id, language, confidence, accepted`` and other columns than the evidence, per row of ``docs``.
 
     ``docs`` has ``doc_id, text`` and evidence, NULL where missing:
     ``declared`` (the page's own language code), ``suffix`` (of its address),
@@ -113,10 +113,12 @@ def identify(docs: DataFrame) -> DataFrame:
     ``LEAST_CONFIDENCE``. If no document declares a language, none can be
     told. Repeated rows are judged alike; an empty table gives an empty result.
     """
-    docs = docs.select("doc_id", "declared", "suffix", "host", "domain", "text")
+    evidence = ["doc_id", "declared", "suffix", "host", "domain", "text"]
+    others = [c for c in docs.columns if c not in evidence]
+    docs = docs.select(*evidence, *others)
     model = names, _ = train(docs)
     if not names:
-        return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
+        return docs.select("doc_id", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"), *others)
     seen = materialize(text_scores(docs, model).withColumn("first", _best(F.col("scores"))), "text_scores")
     n = len(names)
     sizes = {r["first"]: r for r in seen.groupBy("first").agg(F.count("*").alias("all"), F.count("declared").alias("declared"), F.count("suffix").alias("suffix")).collect()}
@@ -131,10 +133,11 @@ def identify(docs: DataFrame) -> DataFrame:
     total = F.col("scores")
     for extra in ("declared_given", "suffix_given", "prior"):
         total = F.zip_with(total, F.coalesce(extra, none), lambda a, b: a + b)
-    seen = seen.select("doc_id", total.alias("total")).select("doc_id", "total", F.array_max("total").alias("top"))
+    seen = seen.select("doc_id", total.alias("total"), *others).withColumn("top", F.array_max("total"))
     sure = 1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))
-    out = seen.select("doc_id", F.get(F.array(*map(F.lit, names)), _best(F.col("total")) - 1).alias("language"), F.coalesce(sure, F.lit(0.0)).alias("confidence"))
-    return out.withColumn("accepted", F.col("confidence") >= LEAST_CONFIDENCE)
+    sure = F.coalesce(sure, F.lit(0.0))
+    return seen.select("doc_id", F.get(F.array(*map(F.lit, names)), _best(F.col("total")) - 1).alias("language"), sure.alias("confidence"),
+                       (sure >= LEAST_CONFIDENCE).alias("accepted"), *others)
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -160,5 +163,10 @@ def in_known_language(documents: DataFrame) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Language of every document, with its probability and whether to keep the document."""
-    return identify(document_evidence(read_table(spark, base_dir, "documents")))
+    """Language of every document and web page, with its probability, whether to keep it, and the table it is in.
+
+    Both are judged together, so each table's labels also help with the other's texts.
+    """
+    documents = document_evidence(read_table(spark, base_dir, "documents")).withColumn("source_table", F.lit("documents"))
+    pages = page_evidence(read_table(spark, base_dir, "pages")).withColumn("source_table", F.lit("pages"))
+    return identify(documents.unionByName(pages))

@@ -152,6 +152,18 @@ def test_page_evidence(spark):
     assert (r.declared, r.suffix, r.host, r.domain, r.text.split()) == ("de", "example", "news.site.example", "site.example", ["Guten", "Tag"])
 
 
+def test_pages_and_unlabelled_documents_get_a_language(spark, sf001, tmp_path):
+    """Half the documents lose their label, so only text and source can tell."""
+    whole, pages = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "pages"))
+    whole.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang"))).write.parquet(f"{tmp_path}/documents.parquet")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = language.document_languages(spark, str(tmp_path)).collect()
+    said = {("documents", r.doc_id): r.lang for r in whole.collect()} | {("pages", r.doc_id): r.declared for r in language.page_evidence(pages).collect()}
+    assert len(got) == whole.count() + pages.count()
+    for part in ([r for r in got if r.source_table == "documents" and r.doc_id % 2], [r for r in got if r.source_table == "pages"]):
+        assert sum(r.language == said[r.source_table, r.doc_id] for r in part) >= 0.95 * len(part) > 0
+
+
 def test_fingerprints_of_neighbours(docs, empty):
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
     got = phrases.fingerprints(docs, parts=7).collect()
