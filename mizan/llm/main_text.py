@@ -25,6 +25,8 @@ from mizan.tables import read_table
 #: Pages that train the model, and practice pages made from each.
 TRAINING_PAGES, PRACTICE = 120, 3
 TREES, DEPTH = 12, 4
+#: Every page that marks its article matches this.
+MARK = r"""(?i)<article|=\s*("[^"]*|'[^']*|[^\s"'>]*)(article|keep)"""
 #: Trees as (feature, threshold, left, right, value) arrays.
 Model = list[tuple[np.ndarray, ...]]
 
@@ -92,12 +94,24 @@ def training_rows(sources: list[str], seed: int = 3) -> list[tuple[float, np.nda
     return rows
 
 
+def marked_pages(pages: DataFrame) -> list[str]:
+    """At most ``TRAINING_PAGES`` pages that mark their article, drawn from all that do."""
+    likely = pages.where(F.col("html").rlike(MARK))
+    size = TRAINING_PAGES
+    while True:
+        ids = likely.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(size)
+        drawn = [(r["page_id"], r["html"]) for r in likely.join(F.broadcast(ids), "page_id").select("page_id", "html").toLocalIterator()]
+        marked = sorted(html for _, html in drawn if labels(parse(html)) is not None)
+        # The mark may stand in a comment or a script, so some drawn pages may be of no use.
+        if len(marked) >= TRAINING_PAGES or len({page for page, _ in drawn}) < size:
+            return marked[:TRAINING_PAGES]
+        size *= 4
+
+
 def train(pages: DataFrame) -> Model:
-    """Boosted trees from at most ``TRAINING_PAGES`` of ``pages``; none if no page marks its article."""
+    """Boosted trees from ``TRAINING_PAGES`` of the ``pages`` that mark their article, or all of them if fewer do; none if no page does."""
     spark = pages.sparkSession
-    ids = pages.where("html is not null").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
-    sources = [r["html"] for r in pages.join(F.broadcast(ids), "page_id").where("html is not null").select("html").toLocalIterator()]
-    rows = training_rows(sorted(sources))
+    rows = training_rows(marked_pages(pages))
     if len({y for y, _ in rows}) < 2:
         return []
     data = spark.createDataFrame([(float(y), Vectors.dense(x)) for y, x in rows], ["label", "features"]).coalesce(1)

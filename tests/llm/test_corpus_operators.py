@@ -209,5 +209,13 @@ def test_main_text_on_held_out_layouts(spark, data_root):
     assert main_text.extract(odd.limit(0)).count() == 0
 
 
+def test_few_marked_pages_are_all_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "TRAINING_PAGES", 4)
+    plain = "<html><body><div><p>Words of an article about nothing.</p></div></body></html>"
+    marked = "<html><body><nav><a href='/'>Home</a></nav><article><p>Some longer text, with a comma.</p></article></body></html>"
+    rows = [(i, "u", marked if i % 100 == 50 else f"{plain}<!-- class=article -->" if i % 3 else plain) for i in range(300)]
+    assert main_text.train(spark.createDataFrame(rows, "page_id long, url string, html string"))
+
+
 def test_words_split_on_ascii_space_only(spark):
     assert spark.createDataFrame([("a\t\x0bb c  d\n",)], "t string").select(words(F.col("t"))).first()[0] == ["a", "b c", "d"]
