@@ -1,35 +1,27 @@
 """Licence notices inside texts, found with DataFrame functions only.
 
-Texts are cut into overlapping windows as long as a notice. A window's
-MinHash, in ``BANDS`` bands of ``ROWS`` hashes, is looked up among the
-notices' bands; then the exact share of the notice's five-word shingles that
-the window holds decides.
-
-Neighbouring windows are a sixteenth of a notice apart, so some window holds
-at least 31/32 of a notice's place. Notice and window then share 0.6 of their
-shingles or more if three quarters of the notice are there, and meet in some
-band with probability 1 - (1 - 0.6 ** ROWS) ** BANDS = 0.9999.
+Each five-word shingle of a text is looked up among those of the notices.
+Where a stretch as long as a notice holds enough of the notice's shingles,
+the notice is there. Notices of related licences differ in few words, so
+several may fit one place; the one with most shingles there counts.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mizan.llm.common import SHINGLE_WORDS, spaced, words
+from mizan.llm.common import SHINGLE_WORDS, let, spaced, words
 from mizan.llm.license_texts import NOTICES
 from mizan.session import materialize
 from mizan.tables import read_table
 
 CONTAINMENT = 0.75
-BANDS, ROWS = 20, 2
-#: Windows per notice length.
-OVERLAP = 16
-#: Without the words that hold one of these, every notice loses more than a quarter of its shingles. So only windows
+#: Without the words that hold one of these, every notice loses more than a quarter of its shingles. So only texts
 #: that hold such a word can hold a notice.
-STEMS = ("licens", "permi", "redistribut", "copyright", "software")
+STEMS = ("licens", "permi", "distribut", "copyright", "software", "cc0")
 PUNCTUATION = ".,;:()\"'*#/<>"
 
 
@@ -39,52 +31,66 @@ def notice_words(text: Column) -> Column:
 
 
 def shingle_hashes(tokens: Column) -> Column:
-    """Distinct hashes of the five-word shingles; a shorter text is one shingle."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.size(tokens) - (SHINGLE_WORDS - 1), F.lit(1))),
-                                        lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE_WORDS))))
-
-
-def bands(hashes: Column) -> Column:
-    """One hash per band of the MinHash of a set of shingle hashes."""
-    def least(seed: Column) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, seed)))
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda b: F.xxhash64(b, *[least(b * ROWS + r) for r in range(ROWS)]))
+    """Hash of the five-word shingle at each place; a shorter text has none."""
+    last = F.size(tokens) - (SHINGLE_WORDS - 1)
+    return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.xxhash64(F.slice(tokens, i, SHINGLE_WORDS))))
 
 
 def notices(spark: SparkSession, texts: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``license, notice, length, notice_shingles`` of the notices to look for."""
     t = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(texts)], "notice int, license string, text string")
     t = t.select("notice", "license", notice_words(F.col("text")).alias("w"))
-    return t.select("notice", "license", F.size("w").alias("length"), shingle_hashes(F.col("w")).alias("notice_shingles"))
+    return t.select("notice", "license", F.size("w").alias("length"), F.array_distinct(shingle_hashes(F.col("w"))).alias("notice_shingles"))
 
 
 def _has_stem(text: Column) -> Column:
     return reduce(Column.__or__, [F.contains(text, F.lit(s)) for s in STEMS])
 
 
+def _fullest(hits: Column, places: Column) -> Column:
+    """``held, start, stop``: of the stretches of ``places`` places, the one with most different shingles among ``hits`` (``pos, shingle``)."""
+    def stretch(first: Column) -> Column:
+        near = F.filter(hits, lambda h: (h["pos"] >= first["pos"]) & (h["pos"] < first["pos"] + places))
+        return let(near, lambda n: F.struct(F.size(F.array_distinct(n["shingle"])).alias("held"), (-first["pos"]).alias("back"),
+                                            (F.array_max(n["pos"]) + SHINGLE_WORDS).alias("stop")))
+    return F.array_max(F.transform(hits, stretch))
+
+
+def _best_apart(found: Column) -> Column:
+    """Of notices from the best to the worst, those that overlap no better one."""
+    def add(kept: Column, new: Column) -> Column:
+        return F.when(F.exists(kept, lambda k: (k["start"] < new["stop"]) & (new["start"] < k["stop"]) & (k["license"] != new["license"])), kept).otherwise(F.concat(kept, F.array(new)))
+    return F.aggregate(found, F.slice(found, 1, 0), add)
+
+
 def licenses(docs: DataFrame, texts: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``doc_id, license, containment, first_word, n_words``: the fullest notice of each licence in each text.
 
-    ``docs`` has ``doc_id, text``. NULL, empty and blank texts hold no
-    notice. Repeated rows give one result; an empty table gives an empty one.
+    ``docs`` has ``doc_id, text``; ``texts`` are notices of five words or
+    more. NULL, empty and blank texts hold no notice. Repeated rows give one
+    result; an empty table gives an empty one.
     """
     known = materialize(notices(docs.sparkSession, texts), "license_notices")
-    held = docs.where(_has_stem(F.lower("text"))).select("doc_id", notice_words(F.col("text")).alias("w"))
-    at = held.select("doc_id", "w", F.posexplode("w").alias("pos", "word")).where(_has_stem(F.col("word")))
+    held = docs.where(_has_stem(F.lower("text"))).select("doc_id", F.xxhash64("text").alias("body"), notice_words(F.col("text")).alias("w"))
+    at = held.select("doc_id", "body", F.posexplode(shingle_hashes(F.col("w"))).alias("pos", "shingle"))
     # The notices are a fixed list, which bounds the broadcasts.
-    cut = at.join(F.broadcast(known.select("length").distinct()))
-    step = F.greatest(F.floor(F.col("length") / OVERLAP), F.lit(1)).cast("int")
-    low = F.greatest(F.ceil((F.col("pos") - F.col("length") + 1) / step), F.lit(0)).cast("int") * step
-    last = F.greatest(F.size("w") - F.col("length"), F.lit(0))
-    cut = cut.select("doc_id", "w", "length", F.explode(F.sequence(F.least(low, "pos"), F.col("pos"), step)).alias("start"), last.alias("last"))
-    cut = cut.withColumn("start", F.least("start", "last"))
-    cut = cut.select("doc_id", "length", "start", F.slice("w", F.col("start") + 1, F.col("length")).alias("window"))
-    cut = cut.select("doc_id", "length", "start", F.explode(F.array(shingle_hashes(F.col("window")))).alias("shingles"))
-    cut = cut.select("doc_id", "length", "start", "shingles", F.explode(bands(F.col("shingles"))).alias("band"))
-    keys = known.select("notice", "license", "length", "notice_shingles", F.explode(bands(F.col("notice_shingles"))).alias("band"))
-    met = cut.join(F.broadcast(keys), ["length", "band"])
-    share = F.size(F.array_intersect("shingles", "notice_shingles")) / F.size("notice_shingles")
-    met = met.withColumn("containment", share).where(F.col("containment") >= CONTAINMENT)
+    keys = known.select("notice", (F.col("length") - (SHINGLE_WORDS - 1)).alias("places"), F.explode("notice_shingles").alias("shingle"))
+    met = at.join(F.broadcast(keys), "shingle")
+    # Parts of two lengths, one length apart, so every stretch is whole in one of them.
+    part = F.floor(F.col("pos") / F.col("places"))
+    met = met.withColumn("part", F.explode(F.array(part, part - 1)))
+    met = met.groupBy("doc_id", "body", "notice", "places", "part").agg(F.collect_set(F.struct("pos", "shingle")).alias("hits"))
+    met = met.join(F.broadcast(known.select("notice", "license", "length", F.size("notice_shingles").alias("n"))), "notice")
+    met = met.where(F.size("hits") >= CONTAINMENT * F.col("n")).withColumn("m", F.explode(F.array(_fullest(F.col("hits"), F.col("places")))))
+    met = met.select("doc_id", "body", "license", "length", F.col("m.held").alias("held"), (F.col("m.held") / F.col("n")).alias("containment"),
+                     (-F.col("m.back")).alias("start"), F.col("m.stop").alias("stop")).where(F.col("containment") >= CONTAINMENT).distinct()
+    # Notices that overlap, also by way of others, share a place.
+    along = Window.partitionBy("doc_id", "body").orderBy("start", "stop")
+    before = F.max("stop").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    met = met.withColumn("opens", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int"))
+    met = met.withColumn("place", F.sum("opens").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    found = F.sort_array(F.collect_list(F.struct("held", "containment", "license", "length", "start", "stop")), asc=False)
+    met = met.groupBy("doc_id", "body", "place").agg(found.alias("found")).select("doc_id", F.explode(_best_apart(F.col("found"))).alias("f")).select("doc_id", "f.*")
     best = met.groupBy("doc_id", "license").agg(F.max(F.struct("containment", "length", (-F.col("start")).alias("back"))).alias("m"))
     return best.select("doc_id", "license", F.col("m.containment").alias("containment"), (-F.col("m.back")).alias("first_word"), F.col("m.length").alias("n_words"))
 

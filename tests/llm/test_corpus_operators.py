@@ -185,6 +185,18 @@ def test_license_notices(spark, docs, empty):
     assert license_scan.licenses(empty).count() == 0
 
 
+def test_related_licenses_get_their_own_names(spark):
+    gpl2 = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by
+        the Free Software Foundation; either version 2 of the License, or (at your option) any later version."""
+    rows = [("GPL-2.0", gpl2), ("GPL-3.0", gpl2.replace("version 2", "version 3")), ("GPL-2.0", "It is licensed under the GNU General Public License, version 2."),
+            ("LGPL-2.1", gpl2.replace("program", "library").replace("GNU", "GNU Lesser").replace("version 2", "version 2.1")),
+            ("AGPL-3.0", gpl2.replace("GNU", "GNU Affero").replace("version 2", "version 3"))]
+    both = " ".join(t for _, t in rows[:2])
+    d = spark.createDataFrame([*((i, t) for i, (_, t) in enumerate(rows)), (9, both)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in license_scan.licenses(d).collect()}
+    assert got == {*((i, name) for i, (name, _) in enumerate(rows)), (9, "GPL-2.0"), (9, "GPL-3.0")}
+
+
 def test_notices_need_their_stems(spark):
     for r in spark.createDataFrame(NOTICES, "license string, text string").select("text", license_scan.notice_words(F.col("text")).alias("w")).collect():
         parts = [r.w[i:i + 5] for i in range(max(1, len(r.w) - 4))]
