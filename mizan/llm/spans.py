@@ -51,13 +51,17 @@ class Rewritten:
 
 def rewrite(text: str, pattern: re.Pattern[str], new: Callable[[re.Match[str]], str | None]) -> Rewritten | None:
     """``text`` with each match replaced, or None if nothing changes. A replacement of None keeps the match."""
+    return replace(text, ((*m.span(), new(m)) for m in pattern.finditer(text)))
+
+
+def replace(text: str, parts: Iterable[tuple[int, int, str | None]]) -> Rewritten | None:
+    """``text`` with each part (start, end, replacement) replaced, as in ``rewrite``."""
     out, at = Rewritten(), 0
-    for m in pattern.finditer(text):
-        put = new(m)
-        if put is not None and put != m[0]:
-            out.add(text[at:m.start()], at, m.start())
-            out.add(put, m.start(), m.end())
-            at = m.end()
+    for start, end, put in parts:
+        if put is not None and put != text[start:end]:
+            out.add(text[at:start], at, start)
+            out.add(put, start, end)
+            at = end
     if not at:
         return None
     out.add(text[at:], at, len(text))
