@@ -33,7 +33,12 @@ _WORD = "|".join(DIGIT_WORDS)
 #: At least this many spelled digits in a row are read as digits.
 SPELLED = re.compile(rf"(?i)\b(?:(?:plus)[\x20-]+)?(?:{_WORD})(?:[\x20,-]+(?:{_WORD}|[0-9]))" + r"{6,}\b")
 AT_DOT = re.compile(r"(?i)(?<=[a-z0-9])\s*(?:[\[({<]\s*(?P<mark>at|dot|@|\.)\s*[\])}>]|\s(?P<word>at|dot)\s)\s*(?=[a-z0-9])")
-ADDRESS = re.compile(r"(?i)[a-z0-9._%+-]+\s*(?:[\[({<]\s*(?:at|@)\s*[\])}>]|\sat\s|@)\s*[a-z0-9-]+(?:\s*(?:[\[({<]\s*(?:dot|\.)\s*[\])}>]|\sdot\s|\.)\s*[a-z0-9-]+)+")
+_NAME, _HOST = r"(?<![a-z0-9._%+-])[a-z0-9._%+-]++", "[a-z0-9-]+"
+_HIDDEN_DOT = r"\s*(?:[\[({<]\s*(?:dot|\.)\s*[\])}>]|\sdot\s)\s*"
+_MORE = rf"(?:(?:{_HIDDEN_DOT}|\.){_HOST})"
+#: Plain "x at y.z" may be a sentence ("look at example.com"), so it counts only if x has a digit or an inner dot, plus or underscore.
+ADDRESS = re.compile(rf"(?i){_NAME}(?:\s*(?:[\[({{<]\s*(?:at|@)\s*[\])}}>]|@)\s*{_HOST}{_MORE}+|\s+at\s+{_HOST}(?:\.{_HOST})*{_HIDDEN_DOT}{_HOST}{_MORE}*)"
+                     rf"|(?<![a-z0-9._%+-])(?=[a-z][a-z-]*(?:[0-9]|[._+][a-z0-9]))[a-z0-9._%+-]++\s+at\s+{_HOST}(?:\.{_HOST})+")
 
 
 def luhn(digits: str) -> bool:
@@ -76,8 +81,9 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Personal data that only the rewritten text shows, at the place of what hides it."""
     path: list[Rewritten] = []
     now, low = text, None
-    for pattern, new, hints in ((DISGUISED, _plain_character, ()), (SPELLED, _spelled_digits, ("three", "seven", "eight", "zero", "one", "two", "five")),
-                                (ADDRESS, _address, ("dot", "(.", "[.", "(at", "[at", "(@", "[@"))):
+    # Every match holds one of its pattern's hints.
+    for pattern, new, hints in ((DISGUISED, _plain_character, ()), (SPELLED, _spelled_digits, tuple(DIGIT_WORDS)),
+                                (ADDRESS, _address, ("at", "@"))):
         low = now.lower() if hints else now
         if hints and not any(h in low for h in hints):
             continue
