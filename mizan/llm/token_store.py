@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -142,6 +143,12 @@ class Encoder:
         return self.raw(head).tobytes() + b"".join(map(self.later.__getitem__, rest))
 
 
+@lru_cache(1)
+def encoder(file: str) -> Encoder:
+    """One per Python worker, so that later tasks know the words of earlier ones."""
+    return Encoder(file)
+
+
 def split_words(text: str) -> list[str]:
     """Pieces that follow a single space each; a space next to other white space stays inside its piece."""
     parts = text.split(" ")
@@ -158,7 +165,7 @@ def split_words(text: str) -> list[str]:
 
 def _store_blocks(file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = Encoder(file), TaskContext.get().partitionId(), 0
+        known, part, block = encoder(file), TaskContext.get().partitionId(), 0
         docs, ends, held, n = [], [], [], 0
 
         def row() -> pa.RecordBatch:
@@ -170,7 +177,7 @@ def _store_blocks(file: str):
 
         for b in batches:
             for doc, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                held.append(encoder.encode(text) + END_ID.to_bytes(4, "little") if text else END_ID.to_bytes(4, "little"))
+                held.append(known.encode(text) + END_ID.to_bytes(4, "little") if text else END_ID.to_bytes(4, "little"))
                 n += len(held[-1]) // 4
                 docs.append(doc)
                 ends.append(n)
