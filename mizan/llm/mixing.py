@@ -82,10 +82,19 @@ def mix(docs: DataFrame, size: Column, seed: int = 7, source: str = "source", ke
 
 
 def mixed_rows(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as it was taken, with the columns of ``docs``."""
-    taken = mix(docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "source", word_count().alias("_words")),
-                F.col("_words"), seed)
-    return taken.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")
+    """The mix itself: every row of ``docs`` as often as it was taken, with the columns of ``docs``.
+
+    Only sizes are put in line; texts move once, to meet the copies they are
+    due. Rows equal in doc_id, source and text share theirs evenly.
+    """
+    row = F.xxhash64("doc_id", "source", "text").alias("_row")
+    due = mix(docs.select(row, "doc_id", "source", word_count().alias("_words")), F.col("_words"), seed).groupBy("_row").agg(
+        F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_equal")).where("_copies > 0")
+    same = Window.partitionBy("_row").orderBy("_row")
+    rows = docs.select(row, F.struct(*docs.columns).alias("_doc")).withColumn("_i", F.row_number().over(same)).join(due, "_row")
+    times = F.expr("cast(_i * _copies div _equal - (_i - 1) * _copies div _equal AS int)")
+    return rows.withColumn("_times", times).where("_times > 0").select(
+        "_doc", F.explode(F.sequence(F.lit(1), "_times"))).select("_doc.*")
 
 
 def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
