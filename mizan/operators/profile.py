@@ -273,14 +273,14 @@ def top_values(classified: DataFrame, k: int = 10, samples: int = 5) -> DataFram
 def physical_types(classified: DataFrame) -> DataFrame:
     """Physical type per column with class counts and confidence.
 
-    '0'/'1' count as boolean only when every boolean or integer value of the
-    column is 0 or 1; otherwise they are integers. The winner is the most
+    '0'/'1' count as boolean unless the column holds another number; words
+    such as yes and no don't matter. The winner is the most
     frequent class, ties going to the class seen first in source order.
     """
     keys = ["table_name", "column_name", "ordinal"]
     vals = classified.where(~F.col("null_like"))
     per_col = classified.groupBy(*keys).agg(
-        _w(~F.col("null_like") & F.col("base_class").isin("boolean", "integer")).alias("_non01"),
+        _w(~F.col("null_like") & F.col("base_class").isin("integer", "float")).alias("_non01"),
         F.max(F.when(~F.col("null_like"), F.col("length"))).alias("_max_len"),
     )
     cls = vals.join(per_col, keys).withColumn(

@@ -51,7 +51,7 @@ def _classes(values):
             out.append("date")
         else:
             out.append("string")
-    only01 = not any(k in ("boolean", "integer") for k in out)
+    only01 = not any(k in ("integer", "float") for k in out)
     return [("boolean" if only01 else "integer") if k == "01" else k for k in out]
 
 
