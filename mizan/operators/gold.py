@@ -10,6 +10,8 @@ when it has to sort-merge.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,22 @@ def build_fact(silver: DataFrame, data_columns: list[str], lookups: list[tuple[D
     return fact
 
 
+def orphan_keys(rows: DataFrame, lookups: dict[str, DataFrame], amount: str) -> DataFrame:
+    """Keys of ``rows`` that their lookup table lacks, with how many rows and what amount hang on them.
+
+    ``lookups`` gives each key column's table, which has a column of the same
+    name. Rows are added up per key before the comparison, so a key that many
+    rows share counts as one.
+    """
+    parts = []
+    for column, lookup in lookups.items():
+        used = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value")).agg(
+            F.count(F.lit(1)).alias("visit_count"), F.sum(amount).alias("total_amount"))
+        missing = used.join(lookup.select(F.col(column).alias("key_value")), "key_value", "left_anti")
+        parts.append(missing.select(F.lit(column).alias("source_column"), "key_value", "visit_count", "total_amount"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def net_amount(amount: Column, discount: Column) -> Column:
     return amount * (1 - F.coalesce(discount, F.lit(0.0)))
 

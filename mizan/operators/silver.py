@@ -175,30 +175,22 @@ def duplicate_groups(rows: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_stats(bronze: DataFrame, kinds: dict[str, str], samples: int = 5) -> DataFrame:
-    """Per column: what cleaning did to its values, with failure samples.
+def cell_outcomes(cells: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """What cleaning does to each value: ``cells`` (``column_name, raw`` and any others) with its normal form and flags.
 
-    Works on the value histogram of each column (distinct raw values and
-    their counts), so repair, normalisation and parsing run once per
-    distinct value.
+    A value is lost where neither ``null_norm`` nor ``conv`` holds.
     """
-    cols = list(kinds)
-    cells = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"),
-                               F.col(c).alias("raw")) for i, c in enumerate(cols)])
-    long = bronze.select(F.inline(cells))
-    vh = long.groupBy("ordinal", "column_name", "raw").agg(F.count(F.lit(1)).alias("cnt"))
-    Q.ensure_functions(bronze.sparkSession)
-    cand = vh.select("*", F.expr(f"CASE WHEN {Q.looks_broken_arabic('raw')} THEN {Q.recode_cp1256('raw')} END")
-                     .alias("cand"))
-    rep = cand.select("ordinal", "column_name", "raw", "cnt", F.expr(
+    Q.ensure_functions(cells.sparkSession)
+    cand = cells.select("*", F.expr(f"CASE WHEN {Q.looks_broken_arabic('raw')} THEN {Q.recode_cp1256('raw')} END").alias("cand"))
+    rep = cand.select(*cells.columns, F.expr(
         f"CASE WHEN cand IS NOT NULL AND {Q.arabic_ratio('cand')} > {Q.arabic_ratio('raw')} THEN cand ELSE raw END"
     ).alias("repaired"))
     base = rep.select("*", F.expr(Q.normalize_text("repaired")).alias("norm"))
-    kind_of = "map(" + ", ".join(f"{Q.lit(c)}, {Q.lit(kinds[c])}" for c in cols) + ")[column_name]"
+    kind_of = "map(" + ", ".join(f"{Q.lit(c)}, {Q.lit(k)}" for c, k in kinds.items()) + ")[column_name]"
     base = base.select("*", F.expr(kind_of).alias("kind"), F.expr(Q.number_text("norm")).alias("nt"))
     conv = "CASE " + " ".join(f"WHEN kind = {Q.lit(k)} THEN ({Q.convert('norm', k, 'nt')}) IS NOT NULL"
                               for k in sorted(set(kinds.values()))) + " END"
-    st = base.select(
+    return base.select(
         "*",
         F.expr("raw IS NULL").alias("null_input"),
         F.expr("raw IS NOT NULL AND repaired <> raw").alias("repaired_changed"),
@@ -207,6 +199,32 @@ def cleaning_stats(bronze: DataFrame, kinds: dict[str, str], samples: int = 5) -
         F.expr(conv).alias("conv"),
     )
 
+
+def lost_values(bronze: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """Every value that cleaning turns into NULL although it says something, with its place and original text."""
+    kinds = {c: k for c, k in kinds.items() if k != "text"}
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in kinds])
+    place = ["_source_file_id", "_source_row_number", "_batch_id", "_source_file_name"]
+    lost = cell_outcomes(bronze.select(*place, F.inline(cells)), kinds).where("NOT null_norm AND NOT conv")
+    return lost.select(
+        "column_name", F.col("_source_file_id").alias("source_file_id"), F.col("_source_row_number").cast("int").alias("source_row"),
+        F.col("_batch_id").alias("batch_id"), F.col("_source_file_name").alias("file_name"), F.col("raw").alias("raw_value"))
+
+
+def cleaning_stats(bronze: DataFrame, kinds: dict[str, str], samples: int = 5) -> DataFrame:
+    """Per column: what cleaning did to its values, with failure samples.
+
+    Works on the value histogram of each column (distinct raw values and
+    their counts), so repair, normalisation and parsing run once per
+    distinct value.
+    """
+    cols = list(kinds)
+    cells = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"),
+                               F.col(c).alias("raw")) for i, c in enumerate(cols)])
+    long = bronze.select(F.inline(cells))
+    vh = long.groupBy("ordinal", "column_name", "raw").agg(F.count(F.lit(1)).alias("cnt"))
+    st = cell_outcomes(vh, kinds)
+
     def w(cond):
         return F.sum(F.when(cond, F.col("cnt")).otherwise(0)).cast("bigint")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mizan.operators import silver as S
 from mizan.plans.profiling import bronze_patients, bronze_visits
@@ -36,6 +37,12 @@ def cleaning_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.cleaning_stats(bronze_visits(spark, base_dir), S.VISIT_KINDS)
 
 
+def lost_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit and patient values that cleaning could not convert, to be corrected at the source."""
+    v = S.lost_values(bronze_visits(spark, base_dir), S.VISIT_KINDS).select(F.lit("visit_rows").alias("table_name"), "*")
+    return v.unionByName(S.lost_values(bronze_patients(spark, base_dir), S.PATIENT_KINDS).select(F.lit("patient_rows").alias("table_name"), "*"))
+
+
 def silver_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
     for name, bronze, kinds in (("visits", bronze_visits(spark, base_dir), S.VISIT_KINDS),

@@ -80,6 +80,12 @@ def gold_fact_visits(spark: SparkSession, base_dir: str) -> DataFrame:
                      gold_dim_departments(spark, base_dir))
 
 
+def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patient and department keys of visits that no patient or department has, before keys are enforced."""
+    lookups = {"patient_id": silver_patients_table(spark, base_dir), "dept_code": read_table(spark, base_dir, "departments")}
+    return G.orphan_keys(silver_visits_table(spark, base_dir), lookups, "total_amount")
+
+
 def flat_from(fact: DataFrame, dim_p: DataFrame, dim_d: DataFrame) -> DataFrame:
     p = dim_p.select("patients_sk", F.col("patient_name").alias("_patient_name"))
     d = broadcast_if_small(dim_d.select("departments_sk", F.col("name_en").alias("department_en")))

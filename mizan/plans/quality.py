@@ -53,7 +53,7 @@ def all_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Findings of the profile, text and key checks in one frame."""
     ctx = check_context(spark, base_dir)
     parts = [
-        Q.QualityRunner().run(ctx).select(*FINDING_CORE),
+        Q.QualityRunner().run_written(ctx).select(*FINDING_CORE),
         Q.text_issues(ctx.values, ctx.tables).select(*FINDING_CORE),
         Q.key_issues(ctx.profiles).select(*FINDING_CORE),
     ]
