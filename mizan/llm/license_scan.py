@@ -1,9 +1,16 @@
 """Licence notices inside texts, found with DataFrame functions only.
 
-Each five-word shingle of a text is looked up among those of the notices.
-Where a stretch as long as a notice holds enough of the notice's shingles,
-the notice is there. Notices of related licences differ in few words, so
-several may fit one place; the one with most shingles there counts.
+1. Overlapping windows, a little longer than the notices of about one length,
+   are laid over each text wherever a word typical of licences stands.
+2. A window and a notice are compared when they agree in one of ``BANDS``
+   MinHash values of their five-word shingles. A notice at the least
+   containment shares at least 0.45 of all shingles with its window, so the
+   chance to miss it is below 0.55 ** 16, one in 14 000; for a whole notice
+   it is below one in a hundred million.
+3. The exact share of the notice's shingles that stand there decides.
+
+Notices of related licences differ in few words, so several may fit one place;
+the one with most shingles there counts.
 """
 
 from __future__ import annotations
@@ -23,6 +30,10 @@ CONTAINMENT = 0.75
 #: that hold such a word can hold a notice.
 STEMS = ("licens", "permi", "distribut", "copyright", "software", "cc0")
 PUNCTUATION = ".,;:()\"'*#/<>"
+#: MinHash values of a window, each a band of its own: unrelated texts hardly ever share five words in a row.
+BANDS = 16
+#: Texts are cut into overlapping pieces whose windows begin in this many words, so a very long one takes little memory at once.
+PIECE = 1024
 
 
 def notice_words(text: Column) -> Column:
@@ -37,10 +48,50 @@ def shingle_hashes(tokens: Column) -> Column:
 
 
 def notices(spark: SparkSession, texts: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """``license, notice, length, notice_shingles`` of the notices to look for."""
+    """``notice, license, length, window, notice_shingles`` of the notices to look for."""
     t = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(texts)], "notice int, license string, text string")
     t = t.select("notice", "license", notice_words(F.col("text")).alias("w"))
-    return t.select("notice", "license", F.size("w").alias("length"), F.array_distinct(shingle_hashes(F.col("w"))).alias("notice_shingles"))
+    places = F.size("w") - (SHINGLE_WORDS - 1)
+    window = F.array_min(F.filter(F.lit(window_sizes()), lambda size: size >= places))
+    return t.select("notice", "license", F.size("w").alias("length"), window.alias("window"), F.array_distinct(shingle_hashes(F.col("w"))).alias("notice_shingles"))
+
+
+def window_sizes(longest: int = 1_000_000) -> list[int]:
+    """Shingles in a window, each size up to a quarter more than the one before."""
+    sizes = [1]
+    while sizes[-1] < longest:
+        sizes.append(sizes[-1] + max(1, sizes[-1] // 4))
+    return sizes
+
+
+def window_step(size: int) -> int:
+    """Shingles from one window to the next. Windows are longer by as much, so each stretch of ``size`` is whole in one."""
+    return max(1, size // 8)
+
+
+def minhashes(shingles: Column) -> Column:
+    """The least hash of the shingles under each of ``BANDS`` hash functions."""
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda k: F.array_min(F.transform(shingles, lambda x: F.xxhash64(x, k))))
+
+
+def windows(docs: DataFrame, sizes: list[int]) -> DataFrame:
+    """``doc_id, body, window, start, around, bands``: windows with a stem word; ``around`` has the shingles from ``start`` on, twice as many as the window."""
+    beyond = 2 * (max(sizes) + window_step(max(sizes)))
+    w = docs.where(_has_stem(F.lower("text"))).select("doc_id", F.xxhash64("text").alias("body"), notice_words(F.col("text")).alias("w"))
+    cut = F.transform(F.sequence(F.lit(0), F.size("w"), F.lit(PIECE)), lambda i: F.struct(i.alias("at"), F.slice("w", i + 1, PIECE + beyond).alias("w")))
+    pieces = w.select("doc_id", "body", F.explode(cut).alias("p")).select("doc_id", "body", "p.at", "p.w")
+    stems = F.array_compact(F.transform("w", lambda word, i: F.when(_has_stem(word), i)))
+    pieces = pieces.select("doc_id", "body", "at", shingle_hashes(F.col("w")).alias("h"), stems.alias("stems"))
+
+    def of_size(size: int) -> Column:
+        step = window_step(size)
+        length = size + step - 1
+        first = lambda stem: F.greatest(F.floor((stem - length - SHINGLE_WORDS + 1) / step), F.lit(0)).cast("int")
+        starts = F.array_distinct(F.flatten(F.transform("stems", lambda stem: F.sequence(first(stem), F.floor(stem / step).cast("int")))))
+        return F.transform(F.filter(starts, lambda i: i * step < PIECE), lambda i: F.struct(
+            F.lit(size).alias("window"), (F.col("at") + i * step).alias("start"), F.slice("h", i * step + 1, 2 * length).alias("around"),
+            minhashes(F.slice("h", i * step + 1, length)).alias("bands")))
+    return pieces.where("h IS NOT NULL").select("doc_id", "body", F.explode(F.flatten(F.array(*map(of_size, sizes)))).alias("s")).select("doc_id", "body", "s.*")
 
 
 def _has_stem(text: Column) -> Column:
@@ -71,17 +122,18 @@ def licenses(docs: DataFrame, texts: list[tuple[str, str]] = NOTICES) -> DataFra
     result; an empty table gives an empty one.
     """
     known = materialize(notices(docs.sparkSession, texts), "license_notices")
-    held = docs.where(_has_stem(F.lower("text"))).select("doc_id", F.xxhash64("text").alias("body"), notice_words(F.col("text")).alias("w"))
-    at = held.select("doc_id", "body", F.posexplode(shingle_hashes(F.col("w"))).alias("pos", "shingle"))
+    sizes = sorted(r.window for r in known.select("window").distinct().collect())
+    seen = windows(docs, sizes).select("doc_id", "body", "window", "start", "around", F.posexplode("bands").alias("band", "least"))
     # The notices are a fixed list, which bounds the broadcasts.
-    keys = known.select("notice", (F.col("length") - (SHINGLE_WORDS - 1)).alias("places"), F.explode("notice_shingles").alias("shingle"))
-    met = at.join(F.broadcast(keys), "shingle")
-    # Parts of two lengths, one length apart, so every stretch is whole in one of them.
-    part = F.floor(F.col("pos") / F.col("places"))
-    met = met.withColumn("part", F.explode(F.array(part, part - 1)))
-    met = met.groupBy("doc_id", "body", "notice", "places", "part").agg(F.collect_set(F.struct("pos", "shingle")).alias("hits"))
-    met = met.join(F.broadcast(known.select("notice", "license", "length", F.size("notice_shingles").alias("n"))), "notice")
-    met = met.where(F.size("hits") >= CONTAINMENT * F.col("n")).withColumn("m", F.explode(F.array(_fullest(F.col("hits"), F.col("places")))))
+    keys = known.select("notice", "window", F.posexplode(minhashes(F.col("notice_shingles"))).alias("band", "least"))
+    met = seen.join(F.broadcast(keys), ["window", "band", "least"]).groupBy("doc_id", "body", "start", "notice").agg(F.first("around").alias("around"))
+    met = met.join(F.broadcast(known.select("notice", "license", "length", "notice_shingles", F.size("notice_shingles").alias("n"))), "notice")
+    met = met.where(F.size(F.array_intersect("around", "notice_shingles")) >= CONTAINMENT * F.col("n"))
+    hits = F.filter(F.transform("around", lambda x, i: F.struct((F.col("start") + i).alias("pos"), x.alias("shingle"))),
+                    lambda h: F.array_contains("notice_shingles", h["shingle"]))
+    # Neighbouring windows mostly show the same hits.
+    met = met.select("doc_id", "body", "license", "length", "n", hits.alias("hits")).distinct()
+    met = met.withColumn("m", F.explode(F.array(_fullest(F.col("hits"), F.col("length") - (SHINGLE_WORDS - 1)))))
     met = met.select("doc_id", "body", "license", "length", F.col("m.held").alias("held"), (F.col("m.held") / F.col("n")).alias("containment"),
                      (-F.col("m.back")).alias("start"), F.col("m.stop").alias("stop")).where(F.col("containment") >= CONTAINMENT).distinct()
     # Notices that overlap, also by way of others, share a place.
