@@ -4,8 +4,10 @@
    A passage that keeps three quarters of the item's five-word shingles keeps
    an anchor, because a missing one costs five shingles. So the windows to
    look at are the item-sized ones that have an anchor in its place.
-2. Every such window, and every item, gets a 63-bit SimHash of its words.
-3. The fingerprint is cut into ``RADIUS + 1`` blocks. Two fingerprints within
+2. Each third of such a window, and of every item, gets a 63-bit SimHash of its
+   words. A passage may have lost its start, its end or a stretch within, but
+   then at least one third is whole or nearly so.
+3. The fingerprints are cut into ``RADIUS + 1`` blocks. Two fingerprints within
    the radius agree in a whole block, so joining on blocks finds them all.
 4. The exact similarity of the shingles, weighted by how often each occurs,
    decides.
@@ -23,8 +25,10 @@ from mizan.session import materialize
 from mizan.tables import read_table
 
 SIMILARITY = 0.75
-#: Fingerprints may differ in this many bits; texts at the least similarity differ in about 6.
-RADIUS = 15
+PARTS = 3
+#: The fingerprints of one third may differ in this many bits. In 1300 passages of 11 to 500 words at the least similarity or
+#: somewhat above, with replaced ends and inner stretches, the closest third differed in 6 at most.
+RADIUS = 9
 #: Items looked for in one pass over the documents, which bounds what is broadcast.
 PASS_ITEMS = 50_000
 
@@ -47,6 +51,15 @@ def simhash(tokens: Column) -> Column:
                lambda h: reduce(Column.bitwiseOR, [majority(h, j) for j in range(_LANE_BITS)]))
 
 
+def fingerprints(tokens: Column, n: Column, missing: Column | int = 0) -> Column:
+    """SimHash of each third of a passage of ``n`` words whose first ``missing`` ones aren't in ``tokens``; NULL for a third without words."""
+    def part(k: Column) -> Column:
+        first = F.greatest(F.floor(k * n / PARTS) - missing, F.lit(0)).cast("int")
+        last = F.greatest(F.floor((k + 1) * n / PARTS) - missing, first).cast("int")
+        return let(F.slice(tokens, first + 1, last - first), lambda w: F.when(F.size(w) > 0, simhash(w)))
+    return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part)
+
+
 def shingles(tokens: Column) -> Column:
     """Five-word shingles with their number of occurrence, so that equal ones count as often as they occur."""
     n = F.greatest(F.size(tokens) - (SHINGLE_WORDS - 1), F.lit(1))
@@ -57,8 +70,8 @@ def shingles(tokens: Column) -> Column:
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
     """``item_id, n_words, item_words, item_shingles, item_bits`` of the items that have words."""
     w = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).where(F.size("item_words") > 0)
-    return w.select("item_id", F.size("item_words").alias("n_words"), "item_words",
-                    shingles(F.col("item_words")).alias("item_shingles"), simhash(F.col("item_words")).alias("item_bits"))
+    return w.withColumn("n_words", F.size("item_words")).select("item_id", "n_words", "item_words",
+                    shingles(F.col("item_words")).alias("item_shingles"), fingerprints(F.col("item_words"), F.col("n_words")).alias("item_bits"))
 
 
 def anchors(items: DataFrame) -> DataFrame:
@@ -85,13 +98,14 @@ def _leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """At most ``PASS_ITEMS`` items, hence the broadcasts."""
     at = docs.select("doc_id", words(F.lower("text")).alias("w")).select("doc_id", "w", F.posexplode("w").alias("pos", "word"))
     at = at.select("doc_id", "w", "pos", F.xxhash64("word").alias("anchor")).join(F.broadcast(anchors(items)), "anchor")
-    start = F.greatest(F.col("pos") - F.col("offset"), F.lit(0))
-    seen = at.select("doc_id", start.alias("start"), "n_words", F.slice("w", start + 1, F.col("n_words")).alias("window"))
+    first = F.col("pos") - F.col("offset")
+    start = F.greatest(first, F.lit(0))
+    seen = at.select("doc_id", start.alias("start"), (start - first).alias("missing"), "n_words", F.slice("w", start + 1, F.col("n_words")).alias("window"))
     # Written once: the plan would otherwise work out a fingerprint again wherever it is used.
-    seen = materialize(seen.distinct().withColumn("bits", simhash(F.col("window"))), "windows")
-    seen = seen.withColumn("block", F.explode(blocks_of(F.col("bits"))))
-    known = items.select("item_id", "n_words", "item_bits", F.explode(blocks_of(F.col("item_bits"))).alias("block"))
-    near = seen.join(F.broadcast(known), ["n_words", "block"]).where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
+    seen = materialize(seen.distinct().withColumn("bits", fingerprints(F.col("window"), F.col("n_words"), F.col("missing"))), "windows")
+    seen = seen.select("doc_id", "start", "n_words", "window", F.posexplode("bits").alias("part", "bits")).withColumn("block", F.explode(blocks_of(F.col("bits"))))
+    known = items.select("item_id", "n_words", F.posexplode("item_bits").alias("part", "item_bits")).withColumn("block", F.explode(blocks_of(F.col("item_bits"))))
+    near = seen.join(F.broadcast(known), ["n_words", "part", "block"]).where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS)
     # Written for the same reason: shingles are made for these few pairs only. Fingerprints may meet in several blocks.
     near = materialize(near.select("doc_id", "start", "n_words", "window", "item_id").distinct(), "near_windows")
     near = near.withColumn("s", shingles(F.col("window"))).join(items.select("item_id", "item_shingles"), "item_id")
