@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 
+#: A tag that isn't closed ends where the next one begins.
 MARKUP = re.compile(
     r"(?is)<!--.*?(?:-->|\Z)|<(?P<skip>script|style|noscript|template|svg)\b.*?(?:</(?P=skip)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|(?P<text>[^<]+|<)")
+    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attrs>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|(?=<))|<[!?][^<>]*+(?:>|(?=<))|(?P<text>[^<]+|<)")
 ATTRIBUTE = re.compile(r"""(?i)\b(?:class|id|role|itemprop|data-part)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead
@@ -40,6 +42,12 @@ class Page:
 def parse(source: str) -> Page:
     """The page's tree. Unclosed and stray tags are closed and skipped the way browsers do for plain pages."""
     page, stack, run, links = Page(), [0], [], 0
+    opened: Counter[str] = Counter()
+
+    def close() -> str:
+        tag = page.tag[stack.pop()]
+        opened[tag] -= 1
+        return tag
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(run)).split())
@@ -63,12 +71,11 @@ def parse(source: str) -> Page:
             continue
         flush()
         if m["end"]:
-            open_tags = [page.tag[i] for i in stack]
-            if tag in open_tags[1:]:
-                del stack[len(stack) - 1 - open_tags[::-1].index(tag):]
+            while opened[tag] and close() != tag:
+                pass
             continue
         if page.tag[stack[-1]] in HEADINGS or page.tag[stack[-1]] == tag and tag in ("li", "td", "th", "tr", "dd", "dt", "option"):
-            stack.pop()
+            close()
         if tag in EMPTY:
             continue
         names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(m["attrs"])) if "=" in m["attrs"] else ""
@@ -78,6 +85,7 @@ def parse(source: str) -> Page:
         page.chars.append(0)
         page.linked.append(0)
         stack.append(len(page.tag) - 1)
+        opened[tag] += 1
     flush()
     return page
 

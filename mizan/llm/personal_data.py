@@ -10,16 +10,20 @@ characters that hide it.
 from __future__ import annotations
 
 import re
+import string
 import unicodedata
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mizan.llm.spans import Rewritten, Span, rewrite, scan
+from mizan.llm.spans import Rewritten, Span, beyond, rewrite, scan
 from mizan.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An e-mail address is characters of MAILBOX before an AT_HOST.
+MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
+AT_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CARD_DIGITS, PHONE_DIGITS = range(14, 20), range(10, 16)
@@ -39,6 +43,8 @@ _MORE = rf"(?:(?:{_HIDDEN_DOT}|\.){_HOST})"
 #: Plain "x at y.z" may be a sentence ("look at example.com"), so it counts only if x has a digit or an inner dot, plus or underscore.
 ADDRESS = re.compile(rf"(?i){_NAME}(?:\s*(?:[\[({{<]\s*(?:at|@)\s*[\])}}>]|@)\s*{_HOST}{_MORE}+|\s+at\s+{_HOST}(?:\.{_HOST})*{_HIDDEN_DOT}{_HOST}{_MORE}*)"
                      rf"|(?<![a-z0-9._%+-])(?=[a-z][a-z-]*(?:[0-9]|[._+][a-z0-9]))[a-z0-9._%+-]++\s+at\s+{_HOST}(?:\.{_HOST})+")
+#: An IP address with at least one spelled or bracketed dot.
+NUMBERS = re.compile(rf"(?i)(?<![0-9.])[0-9]{{1,3}}(?:(?:{_HIDDEN_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -51,11 +57,23 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _emails(text: str) -> Iterator[Span]:
+    """Addresses from left to right, each found from its ``@``, so long runs of letters cost no more than others."""
+    end = 0
+    for m in AT_HOST.finditer(text):
+        start = m.start()
+        while start > end and text[start - 1] in MAILBOX:
+            start -= 1
+        if start < m.start():
+            end = m.end()
+            yield "email", start, end
+
+
 def plain_spans(text: str) -> list[Span]:
     """Personal data written plainly in ``text``."""
     found: list[Span] = []
     if "@" in text:
-        found += [("email", *m.span()) for m in EMAIL.finditer(text)]
+        found += _emails(text)
     found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if len(d := _digits(m[0])) in CARD_DIGITS and luhn(d)]
     if "+" in text:
@@ -83,7 +101,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     now, low = text, None
     # Every match holds one of its pattern's hints.
     for pattern, new, hints in ((DISGUISED, _plain_character, ()), (SPELLED, _spelled_digits, tuple(DIGIT_WORDS)),
-                                (ADDRESS, _address, ("at", "@"))):
+                                (ADDRESS, _address, ("at", "@")), (NUMBERS, _address, ("dot", "[", "(", "{", "<"))):
         low = now.lower() if hints else now
         if hints and not any(h in low for h in hints):
             continue
@@ -98,7 +116,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         for step in reversed(path):
             a, b = step.source(a, b)
         found.append((kind, a, b))
-    return [s for s in found if not any(k == s[0] and a < s[2] and s[1] < b for k, a, b in plain)]
+    return beyond(found, plain)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

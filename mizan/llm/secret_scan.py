@@ -19,7 +19,7 @@ from urllib.parse import unquote_to_bytes
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mizan.llm.spans import Rewritten, Span, replace, rewrite, scan
+from mizan.llm.spans import Rewritten, Span, beyond, replace, rewrite, scan
 from mizan.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -165,9 +165,8 @@ def hidden_spans(text: str, plain: list[Span]) -> list[Span]:
                 a, b = step.source(a, b)
             found.append((kind, a, b))
         work.append((layers(now), [*path, new]))
-    # A secret that was already plain shows up again in each layer, shifted or not.
-    known = set(plain)
-    return [s for s in dict.fromkeys(found) if s not in known and not any(k == s[0] and a < s[2] and s[1] < b for k, a, b in plain)]
+    # A secret that was already plain shows up again in each layer.
+    return beyond(dict.fromkeys(found), plain)
 
 
 def secrets(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
@@ -39,8 +40,6 @@ class Rewritten:
 
     def source(self, start: int, end: int) -> tuple[int, int]:
         """Source span of the new text's characters from ``start`` up to ``end``."""
-        from bisect import bisect_right
-
         def piece(i: int) -> tuple[int, int, int, bool]:
             return self.pieces[bisect_right(self.pieces, (i, float("inf"))) - 1]
         at, low, high, even = piece(start)
@@ -68,6 +67,19 @@ def replace(text: str, parts: Iterable[tuple[int, int, str | None]]) -> Rewritte
     return out
 
 
+def beyond(found: Iterable[Span], plain: Iterable[Span]) -> list[Span]:
+    """The spans of ``found`` that lie in no span of ``plain`` of their kind. Plain spans of a kind don't overlap."""
+    known: dict[str, list[tuple[int, int]]] = {}
+    for kind, start, end in sorted(plain):
+        known.setdefault(kind, []).append((start, end))
+
+    def within(kind: str, start: int, end: int) -> bool:
+        spans = known.get(kind, [])
+        i = bisect_right(spans, (start, float("inf")))
+        return i > 0 and spans[i - 1][1] >= end
+    return [s for s in found if not within(*s)]
+
+
 def joined(spans: Iterable[Span], kinds: tuple[str, ...]) -> str:
     """``kind:start:end`` by start, then by kind as listed, comma-joined."""
     order = {k: i for i, k in enumerate(kinds)}
