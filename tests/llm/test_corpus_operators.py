@@ -231,3 +231,10 @@ def test_few_marked_pages_are_all_learned_from(spark, monkeypatch):
 
 def test_words_split_on_ascii_space_only(spark):
     assert spark.createDataFrame([("a\t\x0bb c  d\n",)], "t string").select(words(F.col("t"))).first()[0] == ["a", "b c", "d"]
+
+
+def test_long_words_of_mirrored_patterns_differ(spark):
+    pattern = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))  # made up for the test
+    rows = [(1, pattern), (2, pattern.translate(str.maketrans("ab", "ba")))]
+    groups = similar_documents.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in groups.collect()} == {(1, 1), (2, 2)}
