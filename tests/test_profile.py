@@ -68,3 +68,12 @@ def test_weighted_median_matches_statistics(spark):
     got = {r["k"]: r["median_value"] for r in PR.weighted_median(df, ["k"]).collect()}
     want = {k: statistics.median([v for kk, v, c in rows if kk == k for _ in range(c)]) for k in "abcde"}
     assert got == want
+
+
+def test_cells_are_counted_without_sorting_them(spark):
+    df = spark.createDataFrame([(2, 1, "a"), (1, 9, "a"), (None, 5, "b"), (1, 2, "b")], "f bigint, r bigint, x string")
+    counted = PR.value_histogram([PR.ProfileSource("t", df, ["x"], ["f", "r"])])
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    first = {r["value"]: r["first_pos"]["at"] for r in counted.collect()}
+    assert first["a"] == 10 ** 19 + 9 and first["b"] < 0

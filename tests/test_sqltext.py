@@ -29,3 +29,18 @@ def test_sql_builders_match_column_functions(spark):
     for name, (col, sql) in cols.items():
         got = df.select(col.alias("a"), F.expr(sql).alias("b")).collect()
         assert all(r["a"] == r["b"] for r in got), name
+
+
+def test_text_forms_match_column_functions(spark):
+    df = spark.createDataFrame([(v,) for v in VALUES + [" x ", "a 　b", "\x1cq \x85", "😀 ab سلام"]], "v string")
+    v = F.col("v")
+    rows = df.select(T.text_forms(v).alias("f"), T.normalize_text(v), T.strip_ws(v), T.arabic_ratio(v), T.english_ratio(v)).collect()
+    for form, norm, trimmed, arabic, english in rows:
+        assert tuple(form) == (norm, trimmed or "", arabic, english)
+
+
+def test_repair_and_normalize_is_both_steps(spark):
+    Q.ensure_functions(spark)
+    df = spark.createDataFrame([(v,) for v in VALUES], "v string")
+    rows = df.select(F.expr(Q.repair_and_normalize("v")), T.normalize_text(T.repair_mojibake(F.col("v")))).collect()
+    assert all(a == b for a, b in rows)
