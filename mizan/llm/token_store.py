@@ -15,6 +15,7 @@ leaves neither gaps nor copies.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,6 +36,7 @@ BLOCK_TOKENS = 1 << 15
 END_ID = 0
 #: Words whose ids each Python worker remembers.
 KNOWN_WORDS = 900_000
+SPACE = re.compile(r"\s").search
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 STORE = "part long, block long, doc_ids array<long>, ends array<long>, levels array<struct<chunks: binary, more: binary, ranks: binary>>"
@@ -95,6 +97,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.later: dict[str, bytes] = {}
+        space, vocabulary = self.tokenizer.id_to_token(int(self.raw(" ")[0])), self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
         self.line_end = int(self.raw("\n")[0])
         self.line = self.raw("\n").tobytes()
         self.marks = {m: self.raw(m).tobytes() if m else b"" for m in ("", ".", ",")}
@@ -103,18 +108,30 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, words: set[str]) -> None:
-        """Keep the ids of `` word`` for words not met before.
+        """Keep the ids of `` word`` for words not met before, encoded together.
 
-        A word is put together from its lines and their closing full stop or
-        comma, which the tokenizer never merges with letters. New pieces are
-        encoded many at once, a line each, and cut again at the line ends' id.
+        Only a word's first token begins with the space before it, which shows where to cut.
         """
         known = self.later
         new = [w for w in words if w not in known]
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
             new = list(words)
-        made, fresh = {}, {}
+        if plain := [w for w in new if not SPACE(w)]:
+            ids = self.raw(" " + " ".join(plain))
+            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            known.update(zip(plain, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        if len(plain) < len(new):
+            self.learn_lines([w for w in new if SPACE(w)])
+
+    def learn_lines(self, new: list[str]) -> None:
+        """Keep the ids of words with white space inside.
+
+        Such a word is put together from its lines and their closing full stop or
+        comma, which the tokenizer never merges with letters. New pieces are
+        encoded many at once, a line each, and cut again at the line ends' id.
+        """
+        known, made, fresh = self.later, {}, {}
         for w in new:
             first, *more = w.split("\n")
             lines = [first, *["\n" + x for x in more]]
@@ -134,13 +151,16 @@ class Encoder:
             if w not in known:
                 known[w] = self.line.join([known[c] + self.marks[x[len(c) - 1 if i else len(c):]] for i, (c, x) in enumerate(zip(cores, w.split("\n")))])
 
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; the new words of all of them are encoded together."""
+        split = [None if any(s in t for s in self.special) else split_words(t) for t in texts]
+        self.learn(set().union(*[words[1:] for words in split if words]))
+        return [self.raw(t).tobytes() if words is None else
+                self.raw(words[0]).tobytes() + b"".join(map(self.later.__getitem__, words[1:]))
+                for t, words in zip(texts, split, strict=True)]
+
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self.raw(text).tobytes()
-        head, *rest = split_words(text)
-        if not self.later.keys() >= (seen := set(rest)):
-            self.learn(seen)
-        return self.raw(head).tobytes() + b"".join(map(self.later.__getitem__, rest))
+        return self.encode_all([text])[0]
 
 
 @lru_cache(1)
@@ -176,8 +196,9 @@ def _store_blocks(file: str):
                 names=["part", "block", "doc_ids", "ends", "levels"])
 
         for b in batches:
-            for doc, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                held.append(known.encode(text) + END_ID.to_bytes(4, "little") if text else END_ID.to_bytes(4, "little"))
+            texts = [text or "" for text in b.column(1).to_pylist()]
+            for doc, ids in zip(b.column(0).to_pylist(), known.encode_all(texts), strict=True):
+                held.append(ids + END_ID.to_bytes(4, "little"))
                 n += len(held[-1]) // 4
                 docs.append(doc)
                 ends.append(n)

@@ -85,6 +85,16 @@ def test_any_token_is_found_without_decoding():
     assert [token_store.token_at(levels, i) for i in range(len(ids))] == ids.tolist()
 
 
+def test_new_words_of_many_texts_are_encoded_together():
+    encoder = token_store.Encoder(token_store.tokenizer_path())
+    texts = [f"a{i} zig{i}zag, (q{i}) ß{i}é! 12{i}" for i in range(50)] + [""]
+    want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    calls, raw = [], encoder.raw
+    encoder.raw = lambda text: calls.append(text) or raw(text)
+    assert encoder.encode_all(texts) == want
+    assert len(calls) == len(texts) + 1  # each text's first word, then all others
+
+
 def test_words_encode_as_in_their_text():
     encoder, rng = token_store.Encoder(token_store.tokenizer_path()), random.Random(2)
     parts = [" ", "  ", "\n", "\t", "a", "B", "é", "'s", "1", ".", "!?", " ", "日本", "<|endoftext|>", "\r\n", "_", "\x1c", "don't"]
